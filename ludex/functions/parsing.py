@@ -23,7 +23,7 @@ def release_date_from_text(text: Column) -> Column:
     """
     collapsed = F.regexp_replace(text, " +", " ")
     parsed = F.coalesce(*[
-        F.try_to_date(collapsed, F.lit(p)) for p in RELEASE_DATE_PATTERNS])
+        F.try_to_date(collapsed, p) for p in RELEASE_DATE_PATTERNS])
     return F.when(F.year(parsed) >= 1, parsed)
 
 

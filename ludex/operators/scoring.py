@@ -186,7 +186,16 @@ def scored_games(games, financials, reviews, tags,
     return with_opportunity_score(with_features(eligible, tags, cfg), cfg)
 
 
-def rank_scored(scored: DataFrame, as_of: Column) -> DataFrame:
-    """Number the scored games 1..N and stamp them with ``as_of``."""
+def ranked_games(scored: DataFrame, as_of: Column) -> DataFrame:
+    """Scored games numbered 1..N, stamped with ``as_of``, all columns kept.
+
+    The result is checkpointed by the ranking, so the ranking, the export of
+    the scored frame and the merge into stored scores all read it once.
+    """
     ranked = global_row_number(scored, rank_order(), "rank")
-    return ranked.withColumn("collected_at", as_of.cast("timestamp")).select(*RANKING_COLUMNS)
+    return ranked.withColumn("collected_at", as_of.cast("timestamp"))
+
+
+def rank_scored(scored: DataFrame, as_of: Column) -> DataFrame:
+    """The ranking columns of ``ranked_games``."""
+    return ranked_games(scored, as_of).select(*RANKING_COLUMNS)

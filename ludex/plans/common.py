@@ -1,4 +1,4 @@
-"""Shared plumbing of the jobs: table loading and default run times."""
+"""Shared plumbing of the jobs: table loading, run times, versioned writes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ludex.sources.tables import read_table
+from ludex import schemas, session
+from ludex.sources.tables import conform, read_table, write_version
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,8 +22,28 @@ def as_of_column(value, fallback: DataFrame, column: str) -> Column:
     """
     if value is None:
         value = fallback.agg(F.max(column)).first()[0]
-    if isinstance(value, str):
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if isinstance(value, (str, datetime)) or value is None:
         return F.lit(value).cast("timestamp")
-    if isinstance(value, datetime) or value is None:
-        return F.lit(value).cast("timestamp")
-    return value
+    raise TypeError(f"as_of must be a timestamp, text or Column, not {type(value)!r}")
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str,
+                partition_by=None) -> tuple[DataFrame, str]:
+    """Write ``df`` as a new version of table ``name`` and read it back."""
+    path = session.new_version_path(spark, name)
+    out = conform(df, name) if name in schemas.TABLES else df
+    write_version(out, path, partition_by)
+    back = spark.read.parquet(path)
+    if name in schemas.TABLES:
+        back = conform(back, name)
+    return back, path
+
+
+def write_frame(spark: SparkSession, df: DataFrame, name: str,
+                partition_by=None) -> tuple[DataFrame, str]:
+    """Write any frame as a new version under ``name`` and read it back."""
+    path = session.new_version_path(spark, name)
+    write_version(df, path, partition_by)
+    return spark.read.parquet(path).select(*df.columns), path

@@ -1,12 +1,24 @@
-"""Scoring jobs: the opportunity ranking and its parts."""
+"""Scoring jobs: the opportunity ranking, its parts, export and storage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
+from ludex import schemas, session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
+from ludex.operators import audit, merge
 from ludex.operators import scoring as S
-from ludex.plans.common import as_of_column, tables
+from ludex.operators.ranking import global_row_number
+from ludex.plans.common import as_of_column, tables, write_table
+from ludex.sources import csv
+
+_SCORE_EXPORT_SCHEMA = "app_id bigint, name string, price_usd double, owners_min bigint, " \
+    "total_reviews int, positive_pct double, revenue_estimate double, " \
+    "revenue_per_review double, ccu_to_owners_ratio double, complexity_score double, " \
+    "revenue_per_review_norm double, positive_pct_norm double, " \
+    "ccu_to_owners_ratio_norm double, revenue_estimate_norm double, " \
+    "complexity_penalty double, opportunity_score double"
 
 
 def _inputs(spark, data_dir):
@@ -41,9 +53,91 @@ def score_features(spark: SparkSession, data_dir: str,
     return S.with_features(eligible, tags, cfg).select("app_id", *S.FEATURE_COLUMNS)
 
 
+def scoring_run(spark: SparkSession, data_dir: str, as_of=None,
+                cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """All columns of a fresh, ranked scoring run (checkpointed)."""
+    games, fin, rev, tags = _inputs(spark, data_dir)
+    scored = S.scored_games(games, fin, rev, tags, cfg)
+    return S.ranked_games(scored, as_of_column(as_of, games, "collected_at"))
+
+
 def fresh_ranking(spark: SparkSession, data_dir: str, as_of=None,
                   cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
     """The ranking of a scoring run, without writing anything."""
-    games, fin, rev, tags = _inputs(spark, data_dir)
-    scored = S.scored_games(games, fin, rev, tags, cfg)
-    return S.rank_scored(scored, as_of_column(as_of, games, "collected_at"))
+    return scoring_run(spark, data_dir, as_of, cfg).select(*S.RANKING_COLUMNS)
+
+
+def write_scored_csv(run: DataFrame, path: str) -> DataFrame:
+    """Write the scored frame (no rank) as CSV and return the rows written."""
+    csv.write_csv(run.select(*S.SCORED_EXPORT_COLUMNS), path)
+    return csv.read_csv(run.sparkSession, path, schema=_schema(_SCORE_EXPORT_SCHEMA))
+
+
+def _schema(ddl: str):
+    return T.StructType.fromDDL(ddl)
+
+
+def merge_scores(stored: DataFrame, ranking: DataFrame, as_of) -> DataFrame:
+    """Insert new games, refresh only score columns of known ones, keep the rest."""
+    return merge.upsert_columns(stored, ranking.select(*S.RANKING_COLUMNS), ["app_id"],
+                                S.SCORE_UPDATE_COLUMNS, as_of)
+
+
+def score_market(spark: SparkSession, data_dir: str, as_of=None,
+                 cfg: ScoringConfig = DEFAULT_SCORING, top: int = 20) -> DataFrame:
+    """Flagship run: score, export the scored frame, report the top games,
+    merge into the stored scores, and return the fresh ranking."""
+    games = tables(spark, data_dir, "games")[0]
+    as_of_col = as_of_column(as_of, games, "collected_at")
+    run = scoring_run(spark, data_dir, as_of_col, cfg)
+    run_dir = session.new_run_dir(spark, "scoring_runs")
+    write_scored_csv(run, f"{run_dir}/scored_csv")
+    top_rows = run.filter(F.col("rank") <= top).select(*_TOP_COLUMNS)
+    top_rows.write.parquet(f"{run_dir}/top_opportunities")
+    stored = tables(spark, data_dir, "opportunity_scores")[0]
+    write_table(spark, merge_scores(stored, run, as_of_col), "opportunity_scores")
+    return run.select(*S.RANKING_COLUMNS)
+
+
+_TOP_COLUMNS = ("app_id", "name", "price_usd", "revenue_estimate", "positive_pct",
+                "complexity_score", "opportunity_score", "rank")
+
+
+def top_opportunities(spark: SparkSession, data_dir: str, as_of=None, k: int = 20,
+                      cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """The ``k`` best-ranked games of a fresh run."""
+    run = scoring_run(spark, data_dir, as_of, cfg)
+    return run.filter(F.col("rank") <= k).orderBy("rank").select(*_TOP_COLUMNS)
+
+
+def export_scores_csv(spark: SparkSession, data_dir: str, as_of=None,
+                      cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """Write the full scored frame as one CSV output and return its rows."""
+    run = scoring_run(spark, data_dir, as_of, cfg)
+    return write_scored_csv(run, session.new_version_path(spark, "scores_csv"))
+
+
+def store_opportunity_scores(spark: SparkSession, data_dir: str, as_of=None,
+                             cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """Merge a fresh ranking into the stored scores; write the next version."""
+    games, stored = tables(spark, data_dir, "games", "opportunity_scores")
+    as_of_col = as_of_column(as_of, games, "collected_at")
+    run = scoring_run(spark, data_dir, as_of_col, cfg)
+    out, _ = write_table(spark, merge_scores(stored, run, as_of_col), "opportunity_scores")
+    return out
+
+
+def rerank_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renumber stored scores 1..N without repeats or gaps; write the next version."""
+    stored = tables(spark, data_dir, "opportunity_scores")[0]
+    renumbered = global_row_number(stored.drop("rank"), S.rank_order(), "rank")
+    out, _ = write_table(spark, renumbered.select(*schemas.OPPORTUNITY_SCORES.fieldNames()),
+                         "opportunity_scores")
+    return out
+
+
+def score_changes(spark: SparkSession, data_dir: str, as_of=None,
+                  cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """New, dropped and moved games of a fresh run against the stored scores."""
+    stored = tables(spark, data_dir, "opportunity_scores")[0]
+    return audit.score_changes(stored, fresh_ranking(spark, data_dir, as_of, cfg))

@@ -74,11 +74,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, _NESTED) else F.col(f.name)
         for f in schema.fields])
-
-
-def csv_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
