@@ -83,3 +83,8 @@ class RankingFilter:
 
 DEFAULT_SCORING = ScoringConfig()
 DEFAULT_RANKING = RankingFilter()
+
+
+def sql_list(values) -> str:
+    """Render text values as a SQL list literal: 'a', 'b'."""
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
