@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ludex import session
-from ludex.config import DEFAULT_RANKING, RankingFilter
+from ludex.config import ADULT_TAGS, DEFAULT_RANKING, RankingFilter, sql_list
 from ludex.operators import reports as R
 from ludex.plans.common import tables
 from ludex.sources import csv
@@ -161,3 +161,192 @@ def export_ranking_csv(spark: SparkSession, data_dir: str,
         "complexity_score double, score string, tags string, app_id bigint"))
     return back.select(*T.StructType.fromDDL(_RANKING_CSV_SCHEMA).fieldNames()) \
         .orderBy("rank", "app_id")
+
+
+# ---- reference SQL (DuckDB) over the stored tables -------------------------
+
+MARKET_KPIS_SQL = """
+SELECT count(*) AS total_games, count(*) FILTER (WHERE is_indie) AS indie_games,
+  avg(price_usd) FILTER (WHERE price_usd > 0 AND NOT isnan(price_usd)) AS avg_price,
+  (SELECT count(*) FROM game_tags) AS tag_rows
+FROM games
+"""
+
+TAG_LISTS_SQL = """
+SELECT app_id, list_sort(list(DISTINCT tag)) AS tags, count(DISTINCT tag)::INT AS tag_count
+FROM game_tags GROUP BY app_id
+"""
+
+TAG_STRINGS_SQL = """
+SELECT app_id, array_to_string(list_sort(list(DISTINCT tag)), ', ') AS tags,
+  count(DISTINCT tag)::INT AS tag_count
+FROM game_tags GROUP BY app_id
+"""
+
+ADULT_TAGGED_GAMES_SQL = f"""
+SELECT g.app_id, g.name, g.price_usd, a.adult_tags
+FROM games g JOIN (
+  SELECT app_id, list_sort(list(DISTINCT tag)) AS adult_tags FROM game_tags
+  WHERE tag IN ({sql_list(ADULT_TAGS)}) GROUP BY app_id) a ON a.app_id = g.app_id
+"""
+
+
+def _tag_stats_sql(min_games: int = 10) -> str:
+    return f"""
+SELECT tag, count(DISTINCT t.app_id) AS game_count, avg(g.price_usd) AS avg_price,
+  avg(f.owners_min) AS avg_owners, avg(r.positive_pct) AS avg_rating,
+  CASE WHEN avg(f.median_playtime) FILTER (WHERE f.median_playtime <> 0) < 0 THEN 0.0
+       ELSE avg(f.median_playtime) FILTER (WHERE f.median_playtime <> 0) END AS avg_playtime
+FROM game_tags t
+JOIN games g ON g.app_id = t.app_id AND g.price_usd > 0 AND NOT isnan(g.price_usd)
+LEFT JOIN game_financials f ON f.app_id = t.app_id
+LEFT JOIN game_reviews r ON r.app_id = t.app_id
+GROUP BY tag HAVING count(DISTINCT t.app_id) >= {min_games}
+"""
+
+
+TAG_STATS_SQL = _tag_stats_sql() + "ORDER BY game_count DESC, tag"
+
+AVAILABLE_TAGS_SQL = """
+SELECT tag, count(*) AS row_count FROM game_tags GROUP BY tag HAVING count(*) >= 10
+ORDER BY row_count DESC, tag
+"""
+
+MOST_COMMON_TAGS_SQL = f"""
+SELECT *, (row_number() OVER (ORDER BY game_count DESC, tag))::INT AS position
+FROM ({_tag_stats_sql()}) s ORDER BY position LIMIT 20
+"""
+
+BEST_RATED_TAGS_SQL = f"""
+SELECT *, (row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, tag))::INT AS position
+FROM ({_tag_stats_sql()}) s ORDER BY position LIMIT 20
+"""
+
+PRICE_BANDS_SQL = """
+SELECT g.app_id, g.name, g.price_usd, g.is_indie, f.owners_min, f.median_playtime,
+  r.positive_pct, r.total_reviews,
+  CASE WHEN g.price_usd = 0 THEN 'Free to Play' WHEN g.price_usd <= 5 THEN 'Up to $5'
+       WHEN g.price_usd <= 10 THEN '$5 - $10' WHEN g.price_usd <= 20 THEN '$10 - $20'
+       WHEN g.price_usd <= 40 THEN '$20 - $40' ELSE 'Over $40' END AS price_band
+FROM games g LEFT JOIN game_financials f ON f.app_id = g.app_id
+LEFT JOIN game_reviews r ON r.app_id = g.app_id
+WHERE g.price_usd IS NOT NULL
+"""
+
+PRICE_BAND_SUMMARY_SQL = f"""
+WITH bands(band_order, price_band) AS (VALUES (1, 'Free to Play'), (2, 'Up to $5'),
+  (3, '$5 - $10'), (4, '$10 - $20'), (5, '$20 - $40'), (6, 'Over $40')),
+agg AS (SELECT price_band, count(*) AS game_count, avg(owners_min) AS avg_owners,
+          avg(positive_pct) AS avg_rating, avg(total_reviews) AS avg_reviews
+        FROM ({PRICE_BANDS_SQL}) b GROUP BY price_band)
+SELECT b.band_order, b.price_band, a.game_count, a.avg_owners, a.avg_rating, a.avg_reviews
+FROM bands b LEFT JOIN agg a ON a.price_band = b.price_band ORDER BY b.band_order
+"""
+
+PRICE_RATING_POINTS_SQL = f"""
+SELECT app_id, name, price_usd, positive_pct, total_reviews, is_indie
+FROM ({PRICE_BANDS_SQL}) b WHERE price_usd > 0
+"""
+
+YEARLY_TRENDS_SQL = """
+SELECT year(g.release_date)::INT AS year, count(DISTINCT g.app_id) AS releases,
+  avg(g.price_usd) AS avg_price, avg(r.positive_pct) AS avg_rating,
+  avg(f.owners_min) AS avg_owners, sum(f.owners_min)::BIGINT AS total_owners,
+  count(DISTINCT g.app_id) FILTER (WHERE g.is_indie) AS indie_releases
+FROM games g LEFT JOIN game_reviews r ON r.app_id = g.app_id
+LEFT JOIN game_financials f ON f.app_id = g.app_id
+WHERE g.release_date IS NOT NULL AND year(g.release_date) BETWEEN 2010 AND 2025
+  AND g.price_usd > 0 AND NOT isnan(g.price_usd)
+GROUP BY 1 ORDER BY 1
+"""
+
+_TAG_YEAR_CELLS = """
+SELECT year(g.release_date)::INT AS year, t.tag, count(DISTINCT t.app_id) AS game_count
+FROM game_tags t JOIN games g ON g.app_id = t.app_id
+WHERE g.release_date IS NOT NULL AND year(g.release_date) BETWEEN 2018 AND 2025
+  AND g.price_usd > 0 AND NOT isnan(g.price_usd)
+GROUP BY 1, 2 HAVING count(DISTINCT t.app_id) >= 5
+"""
+
+TAG_YEAR_COUNTS_SQL = _TAG_YEAR_CELLS + "ORDER BY year, game_count DESC, tag"
+
+TOP_TAGS_PER_YEAR_SQL = f"""
+SELECT * FROM (
+  SELECT year, tag, game_count,
+    (row_number() OVER (PARTITION BY year ORDER BY game_count DESC, tag))::INT AS position
+  FROM ({_TAG_YEAR_CELLS}) c) x
+WHERE position <= 10 ORDER BY year, position
+"""
+
+_TOP_TREND = f"""
+SELECT tag, sum(game_count)::BIGINT AS total_games,
+  (row_number() OVER (ORDER BY sum(game_count) DESC, tag))::INT AS position
+FROM ({_TAG_YEAR_CELLS}) c GROUP BY tag
+"""
+
+TOP_TREND_TAGS_SQL = f"SELECT * FROM ({_TOP_TREND}) x WHERE position <= 30 ORDER BY position"
+
+TAG_TREND_SERIES_SQL = f"""
+SELECT c.year, c.tag, c.game_count FROM ({_TAG_YEAR_CELLS}) c
+WHERE c.tag IN (SELECT tag FROM ({_TOP_TREND}) x WHERE position <= 6)
+ORDER BY c.tag, c.year
+"""
+
+_NICHE_MAP = f"""
+SELECT s.*, avg(avg_rating) OVER () AS benchmark_rating
+FROM ({_tag_stats_sql()}) s WHERE avg_owners IS NOT NULL
+"""
+
+NICHE_MAP_SQL = _NICHE_MAP
+
+_IDEAL = f"""
+SELECT tag, game_count, avg_rating, avg_owners, avg_price,
+  (SELECT quantile_cont(game_count, 0.35) FROM ({_NICHE_MAP}) q) AS cutoff
+FROM ({_NICHE_MAP}) n
+WHERE avg_rating >= benchmark_rating
+  AND game_count <= (SELECT quantile_cont(game_count, 0.35) FROM ({_NICHE_MAP}) q)
+"""
+
+IDEAL_NICHES_SQL = _IDEAL + "ORDER BY avg_rating DESC, tag"
+
+FORMAT_NICHES_SQL = f"""
+SELECT tag, game_count, printf('%.1f', avg_rating) || '%' AS rating,
+  format('{{:,.0f}}', avg_owners) AS owners, '$' || printf('%.2f', avg_price) AS price
+FROM ({_IDEAL}) i ORDER BY avg_rating DESC, tag
+"""
+
+_RANKING_WITH_TAGS = """
+SELECT s.*, coalesce(t.tags, '') AS tags
+FROM opportunity_scores s LEFT JOIN (
+  SELECT app_id, array_to_string(list_sort(list(DISTINCT tag)), ', ') AS tags
+  FROM game_tags GROUP BY app_id) t ON t.app_id = s.app_id
+"""
+
+RANKING_WITH_TAGS_SQL = _RANKING_WITH_TAGS + "ORDER BY rank, app_id"
+
+_PAGE = f"""
+WITH kept AS (SELECT * FROM ({_RANKING_WITH_TAGS}) r
+              WHERE complexity_score <= 6 AND opportunity_score BETWEEN 0 AND 100)
+SELECT app_id, rank, name, price_usd, revenue_estimate, positive_pct, complexity_score,
+  opportunity_score, is_indie, tags, (SELECT count(*) FROM kept) AS total_matches
+FROM kept ORDER BY rank, app_id LIMIT 25
+"""
+
+RANKING_PAGE_SQL = _PAGE
+
+
+def _fixed(x: str, d: int) -> str:
+    return f"printf('%.{d}f', {x})"
+
+
+FORMAT_RANKING_SQL = f"""
+SELECT app_id, rank, name, '$' || {_fixed('price_usd', 2)} AS price,
+  CASE WHEN revenue_estimate >= 1000000 THEN '$' || {_fixed('revenue_estimate / 1000000.0', 2)} || 'M'
+       WHEN revenue_estimate >= 1000 THEN '$' || {_fixed('revenue_estimate / 1000.0', 0)} || 'K'
+       WHEN revenue_estimate IS NOT NULL THEN '$' || {_fixed('revenue_estimate', 0)} END AS revenue,
+  {_fixed('positive_pct', 1)} || '%' AS rating, complexity_score,
+  {_fixed('opportunity_score', 1)} AS score, tags
+FROM ({_PAGE}) p ORDER BY rank, app_id
+"""
+
+EXPORT_RANKING_CSV_SQL = FORMAT_RANKING_SQL

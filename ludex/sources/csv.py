@@ -20,7 +20,11 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# An unquoted empty field reads as NULL and a quoted one as ''. The NUL
+# character as ``nullValue`` keeps Spark from also turning '' into NULL.
 READ_OPTIONS = {
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
