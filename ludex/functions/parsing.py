@@ -80,6 +80,15 @@ def is_json_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull()
 
 
+def starts_as_array(text: Column) -> Column:
+    """True when the first non-blank character is '['.
+
+    ``from_json`` with a list schema also accepts a single object as a list of
+    one; this cheap test keeps objects out without a second parse.
+    """
+    return text.rlike(r"^\s*\[")
+
+
 def json_key_count(text: Column) -> Column:
     """Number of top-level keys of a JSON object text, NULL if not an object."""
     return F.size(F.json_object_keys(text))

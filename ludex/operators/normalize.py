@@ -194,7 +194,7 @@ def metadata_rows(responses: DataFrame) -> DataFrame:
     meta = of_feed(responses, "metadata").select(
         "app_id", "fetched_at", "body",
         F.from_json("body", schemas.METADATA_BODY).alias("hits"))
-    meta = meta.filter(F.size("hits") > 0)
+    meta = meta.filter(parsing.starts_as_array(F.col("body")) & (F.size("hits") > 0))
     hit = F.try_element_at(F.col("hits"), F.lit(1))
     companies = hit["involved_companies"]
     return meta.select(
@@ -215,7 +215,7 @@ def parse_metadata_batch(responses: DataFrame) -> DataFrame:
 
 def metadata_records(responses: DataFrame) -> DataFrame:
     """Every hit of every parseable search list with an id and a name."""
-    meta = of_feed(responses, "metadata").select(
+    meta = of_feed(responses, "metadata").filter(parsing.starts_as_array(F.col("body"))).select(
         F.explode(F.from_json("body", schemas.METADATA_BODY)).alias("hit"))
     return (meta.select(F.col("hit.id").alias("external_id"),
                         F.col("hit.name").alias("record_name"))

@@ -37,3 +37,46 @@ def ccu_collection_gaps(spark: SparkSession, data_dir: str,
                         gap_hours: float = 24.0) -> DataFrame:
     """Stretches longer than ``gap_hours`` without a reading, per game."""
     return P.ccu_collection_gaps(_snapshots(spark, data_dir), gap_hours)
+
+
+# ---- reference SQL (DuckDB) over the stored tables -------------------------
+
+DEDUPE_SNAPSHOTS_SQL = """
+SELECT app_id, ccu, collected_at, count(*) AS copies
+FROM ccu_snapshots GROUP BY app_id, ccu, collected_at
+"""
+
+CCU_DAILY_STATS_SQL = """
+SELECT app_id, (collected_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS readings,
+  min(ccu) AS min_ccu, max(ccu) AS max_ccu, avg(ccu) AS avg_ccu
+FROM (SELECT DISTINCT app_id, ccu, collected_at FROM ccu_snapshots) d
+GROUP BY 1, 2
+"""
+
+CCU_RETENTION_SQL = """
+WITH per_app AS (
+  SELECT app_id, count(DISTINCT (ccu, collected_at)) AS readings, max(ccu) AS peak_ccu,
+         max(collected_at) AS latest_at
+  FROM ccu_snapshots GROUP BY app_id)
+SELECT p.app_id, p.readings, p.peak_ccu,
+  (SELECT min(collected_at) FROM ccu_snapshots s
+   WHERE s.app_id = p.app_id AND s.ccu = p.peak_ccu) AS peak_at,
+  (SELECT max(ccu) FROM ccu_snapshots s
+   WHERE s.app_id = p.app_id AND s.collected_at = p.latest_at) AS latest_ccu,
+  p.latest_at,
+  CASE WHEN p.peak_ccu <> 0 THEN
+    (SELECT max(ccu) FROM ccu_snapshots s
+     WHERE s.app_id = p.app_id AND s.collected_at = p.latest_at)::DOUBLE / p.peak_ccu END
+    AS retention
+FROM per_app p
+"""
+
+CCU_COLLECTION_GAPS_SQL = """
+SELECT app_id, gap_start, gap_end, gap_hours FROM (
+  SELECT app_id, lag(collected_at) OVER (PARTITION BY app_id ORDER BY collected_at) AS gap_start,
+    collected_at AS gap_end,
+    (epoch_us(collected_at) - epoch_us(lag(collected_at) OVER (PARTITION BY app_id
+      ORDER BY collected_at)))::DOUBLE / 3600000000.0 AS gap_hours
+  FROM (SELECT DISTINCT app_id, collected_at FROM ccu_snapshots) d) g
+WHERE gap_start IS NOT NULL AND gap_hours > 24
+"""
