@@ -136,3 +136,75 @@ def _target_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     empty = spark.createDataFrame([], schemas.TABLES[name])
     empty.write.parquet(path)
     return conform(spark.read.parquet(path), name)
+
+
+# ---- reference SQL (DuckDB) over the stored tables -------------------------
+
+_NUMERIC = {
+    "games": ("app_id", "price_usd", "metacritic_score"),
+    "game_financials": ("app_id", "owners_min", "owners_max", "average_playtime",
+                        "median_playtime", "peak_ccu"),
+    "game_reviews": ("app_id", "total_reviews", "positive_reviews", "negative_reviews",
+                     "positive_pct"),
+    "game_metadata": ("app_id", "external_id"),
+    "ccu_snapshots": ("app_id", "ccu"),
+    "opportunity_scores": ("app_id", "price_usd", "owners_min", "total_reviews",
+                           "positive_pct", "revenue_estimate", "revenue_per_review",
+                           "ccu_to_owners_ratio", "complexity_score", "opportunity_score",
+                           "rank"),
+}
+
+
+def _profile_one(table: str, col: str, pos: int) -> str:
+    x = f"{col}::DOUBLE"
+    valid = f"{col} IS NOT NULL AND NOT isnan({x})"
+    return (f"SELECT {pos} AS pos, '{table}' AS table_name, '{col}' AS column_name, "
+            f"min({x}) FILTER (WHERE {valid}) AS min_value, "
+            f"max({x}) FILTER (WHERE {valid}) AS max_value, "
+            f"count(*) FILTER (WHERE {valid} AND ({x} > 2147483647 OR {x} < -2147483647)) "
+            f"AS out_of_range, count(*) FILTER (WHERE {col} IS NULL) AS null_count "
+            f"FROM {table}")
+
+
+PROFILE_NUMERIC_SQL = "SELECT table_name, column_name, min_value, max_value, out_of_range, " \
+    "null_count FROM (" + " UNION ALL ".join(
+        _profile_one(t, c, i * 100 + j) for i, t in enumerate(PROFILED_TABLES)
+        for j, c in enumerate(_NUMERIC[t])) + ") p ORDER BY pos"
+
+
+def _clean_double(c: str) -> str:
+    return (f"CASE WHEN isnan({c}) OR isinf({c}) OR abs({c}) >= 9223372036854775808.0 "
+            f"THEN NULL ELSE {c} END AS {c}")
+
+
+SANITIZE_NUMBERS_SQL = f"""
+SELECT app_id, name, release_date, is_indie, is_free, {_clean_double('price_usd')},
+  owners_min, total_reviews, {_clean_double('positive_pct')},
+  {_clean_double('revenue_estimate')}, {_clean_double('revenue_per_review')},
+  {_clean_double('ccu_to_owners_ratio')}, {_clean_double('complexity_score')},
+  {_clean_double('opportunity_score')}, rank, collected_at
+FROM opportunity_scores
+"""
+
+_INT32 = {"app_id", "metacritic_score", "average_playtime", "median_playtime", "peak_ccu",
+          "total_reviews", "positive_reviews", "negative_reviews", "ccu", "external_id"}
+_DOUBLES = {"price_usd", "positive_pct"}
+
+
+def _outcome(table: str) -> str:
+    cols = [c for c in _NUMERIC.get(table, ("app_id",)) if c != "app_id"]
+    if table == "game_tags":
+        cols = []
+    bad = ["(app_id NOT BETWEEN -2147483648 AND 2147483647)"]
+    for c in cols:
+        if c in _INT32:
+            bad.append(f"({c} IS NOT NULL AND {c} NOT BETWEEN -2147483648 AND 2147483647)")
+        elif c in _DOUBLES:
+            bad.append(f"({c} IS NOT NULL AND (isnan({c}) OR isinf({c})))")
+    return (f"SELECT '{table}' AS table_name, CASE WHEN app_id IS NULL THEN 'null_key' "
+            f"WHEN {' OR '.join(bad)} THEN 'out_of_range' ELSE 'accepted' END AS outcome "
+            f"FROM {table}")
+
+
+SPLIT_REJECTS_SQL = "SELECT table_name, outcome, count(*) AS rows FROM (" + " UNION ALL ".join(
+    _outcome(t) for t in schemas.BASE_TABLES) + ") o GROUP BY table_name, outcome"
