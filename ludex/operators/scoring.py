@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ludex.config import DEFAULT_SCORING, ScoringConfig
 from ludex.operators.ranking import global_row_number
+from ludex.session import checkpoint_dir
 
 FACT_COLUMNS = (
     "app_id", "name", "release_date", "is_indie", "is_free", "price_usd",
@@ -183,7 +184,11 @@ def scored_games(games, financials, reviews, tags,
     """Every eligible game with facts, features, scaled features and score."""
     facts = game_facts(games, financials, reviews)
     eligible = eligible_facts(facts, tags, cfg)
-    return with_opportunity_score(with_features(eligible, tags, cfg), cfg)
+    # Both scaling passes and the final projection read the features; the
+    # checkpoint runs the joins once and cuts the lineage for recovery.
+    checkpoint_dir(games.sparkSession)
+    features = with_features(eligible, tags, cfg).checkpoint(eager=True)
+    return with_opportunity_score(features, cfg)
 
 
 def ranked_games(scored: DataFrame, as_of: Column) -> DataFrame:
