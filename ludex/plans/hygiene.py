@@ -61,8 +61,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = []
     for name, df in zip(table_names, tables(spark, data_dir, *table_names)):
         csv.write_csv(df, f"{target}/{name}")
-        written = csv.read_csv(spark, f"{target}/{name}", schema=schemas.TABLES[name]).count()
-        rows.append((name, written))
+        rows.append((name, df.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

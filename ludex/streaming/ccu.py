@@ -7,6 +7,8 @@ stop and restart neither loses nor repeats a file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex import fs, session
@@ -61,20 +63,36 @@ def stream_ccu_snapshots(spark: SparkSession, data_dir: str, sink: str | None =
 PEAK_COLUMNS = ("app_id", "window_start", "readings", "max_ccu", "min_ccu")
 
 
-def _write_partials(sink: str):
+def _committed_partials(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Committed micro-batches and the folder each one committed."""
+    commits = f"{sink}/_commits"
+    out = {}
+    for name in fs.list_dirs(spark, commits):
+        if name.startswith("batch_id="):
+            marker = spark.read.parquet(f"{commits}/{name}").first()
+            out[int(name.split("=", 1)[1])] = marker["attempt"]
+    return out
+
+
+def _write_partials(spark: SparkSession, sink: str):
     """foreachBatch writer: one partial aggregate per micro-batch.
 
-    Each batch writes its own ``batch_id=N`` folder, overwriting only that
-    folder if the batch is replayed after a failure, so every reading counts
-    exactly once however often batches are retried. No state is kept in the
-    stream, so nothing is ever dropped for lateness.
+    Each attempt writes a fresh folder and then a commit marker naming it. A
+    replayed batch that already committed is skipped; an attempt that never
+    committed is simply not read. Nothing is overwritten or removed, and no
+    state is kept in the stream, so nothing is ever dropped for lateness.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in _committed_partials(spark, sink):
+            return
         partial = batch.groupBy(
             "app_id", utc_hour_start(F.col("collected_at")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.max("ccu").alias("max_ccu"), F.min("ccu").alias("min_ccu"))
-        partial.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        attempt = f"{sink}/partials/batch_id={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+        partial.write.parquet(attempt)
+        spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
+            f"{sink}/_commits/batch_id={batch_id}")
     return write
 
 
@@ -83,7 +101,7 @@ def start_hourly_peak_stream(spark: SparkSession, landing_dir: str, sink: str,
                              file_name: str = "api_responses.parquet"):
     responses = stream_responses(spark, landing_dir, file_name)
     readings = normalize.parse_ccu_batch(responses)
-    writer = (readings.writeStream.foreachBatch(_write_partials(sink))
+    writer = (readings.writeStream.foreachBatch(_write_partials(spark, sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if trigger_once \
         else writer.trigger(processingTime="1 minute")
@@ -92,11 +110,12 @@ def start_hourly_peak_stream(spark: SparkSession, landing_dir: str, sink: str,
 
 def read_hourly_peaks(spark: SparkSession, sink: str) -> DataFrame:
     """Merge the per-batch partials into one row per app and hour."""
-    if not fs.list_dirs(spark, sink):
+    committed = _committed_partials(spark, sink)
+    if not committed:
         return spark.createDataFrame(
             [], "app_id bigint, window_start timestamp, readings bigint, "
                 "max_ccu int, min_ccu int")
-    partials = spark.read.parquet(sink)
+    partials = spark.read.parquet(*[committed[b] for b in sorted(committed)])
     return partials.groupBy("app_id", "window_start").agg(
         F.sum("readings").alias("readings"), F.max("max_ccu").alias("max_ccu"),
         F.min("min_ccu").alias("min_ccu")).select(*PEAK_COLUMNS)

@@ -57,14 +57,17 @@ def test_restore_integer_columns(spark):
     assert dict(out.dtypes) == {"a": "bigint", "b": "double", "c": "bigint"}
 
 
-def test_csv_round_trip_of_base_tables(spark):
+def test_csv_round_trip_of_base_tables(spark, tmp_path):
     """Every base table read back from CSV with its schema equals the source."""
+    from ludex.plans.common import tables
     d = f"{data_root()}/odd"
-    out = hygiene.export_tables_csv(spark, d)
+    out_dir = str(tmp_path / "csv")
+    out = hygiene.export_tables_csv(spark, d, out_dir)
     counts = {r.table_name: r.rows_written for r in out.collect()}
-    con = duck(d)
-    for name in schemas.BASE_TABLES:
-        assert counts[name] == con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
+    for name, src in zip(schemas.BASE_TABLES, tables(spark, d, *schemas.BASE_TABLES)):
+        back = csv.read_csv(spark, f"{out_dir}/{name}", schema=schemas.TABLES[name])
+        assert counts[name] == src.count()
+        assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0, name
 
 
 def test_csv_round_trip_values(spark, tmp_path):
