@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ludex import fs, schemas, session
 from ludex.operators import hygiene as H
 from ludex.plans.common import tables
-from ludex.sources import csv
+from ludex.sources import csv, jdbc
 from ludex.sources.tables import conform
 
 PROFILED_TABLES = ("games", "game_financials", "game_reviews", "game_metadata",
@@ -90,11 +90,14 @@ _KEYED = {n: list(k) for n, k in schemas.TABLE_KEYS.items()}
 
 
 def migrate_tables(spark: SparkSession, data_dir: str, table_names=schemas.BASE_TABLES,
-                   target_dir: str | None = None) -> DataFrame:
+                   target_dir: str | None = None, jdbc_url: str | None = None,
+                   jdbc_properties: dict | None = None) -> DataFrame:
     """Copy the base tables to a target store, skipping keys it already holds.
 
     Empty tables are skipped; the rest are profiled, sanitised and split;
-    rejected rows go to a quarantine with their reason.
+    rejected rows go to a quarantine with their reason. The target is a set
+    of Parquet tables below ``target_dir``, or a database when ``jdbc_url``
+    is given (its tables must exist).
     """
     run = session.new_run_dir(spark, "migration")
     target = target_dir or f"{run}/target"
@@ -110,16 +113,21 @@ def migrate_tables(spark: SparkSession, data_dir: str, table_names=schemas.BASE_
         rejected = flagged.filter(F.col("outcome") != F.lit("accepted"))
         rejected.withColumnRenamed("outcome", "reason").write.parquet(f"{run}/quarantine/{name}")
         accepted = flagged.filter(F.col("outcome") == F.lit("accepted")).drop("outcome")
-        existing = _target_table(spark, target, name)
-        existing_rows = existing.count()
+        if jdbc_url:
+            existing = jdbc.read_jdbc_table(spark, jdbc_url, name, jdbc_properties)
+        else:
+            existing = _target_table(spark, target, name)
         keys = _KEYED.get(name)
         if keys:
             new = accepted.dropDuplicates(keys).join(existing.select(*keys), keys, "left_anti")
         else:
             new = accepted
-        new = conform(new, name)
-        new.write.mode("append").parquet(f"{target}/{name}")
-        written = spark.read.parquet(f"{target}/{name}").count() - existing_rows
+        new = conform(new, name).checkpoint(eager=True)
+        written = new.count()
+        if jdbc_url:
+            jdbc.write_jdbc_table(new, jdbc_url, name, jdbc_properties)
+        else:
+            new.write.mode("append").parquet(f"{target}/{name}")
         rejected_rows = rejected.count()
         rows.append((name, source_rows, written, rejected_rows, False))
     return spark.createDataFrame(

@@ -39,3 +39,20 @@ def write_version(df: DataFrame, path: str, partition_by=None) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Register stored tables as temporary views under their own names."""
+    names = list(names or schemas.TABLES)
+    for n in names:
+        read_table(spark, data_dir, n).createOrReplaceTempView(n)
+    return names
+
+
+def query_tables(spark: SparkSession, data_dir: str, query: str, args=None) -> DataFrame:
+    """Run a parameterised Spark SQL query over the stored tables.
+
+    ``args`` binds named markers (``:name``) so values never need quoting.
+    """
+    register_views(spark, data_dir)
+    return spark.sql(query, args=args) if args else spark.sql(query)

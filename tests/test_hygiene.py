@@ -104,3 +104,12 @@ def test_clean_csv_tables_restores_integers(spark):
     assert dict(games.dtypes)["app_id"] in ("int", "bigint")
     assert games.count() == duck(f"{data_root()}/sf0.001").sql(
         "SELECT count(*) FROM games").fetchall()[0][0]
+
+
+def test_parameterised_query_over_tables(spark):
+    from ludex.sources.tables import query_tables
+    d = f"{data_root()}/sf0.001"
+    got = query_tables(spark, d, "SELECT count(*) AS n FROM games WHERE price_usd >= :p",
+                       {"p": 10.0}).first().n
+    want = duck(d).sql("SELECT count(*) FROM games WHERE price_usd >= 10").fetchall()[0][0]
+    assert got == want
