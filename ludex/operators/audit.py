@@ -26,16 +26,23 @@ def payload_parse_report(responses: DataFrame) -> DataFrame:
 
 
 def refetch_conflicts(responses: DataFrame) -> DataFrame:
-    """Apps fetched more than once from one feed with differing bodies."""
+    """Apps fetched more than once from one feed with differing bodies.
+
+    First one row per (feed, app, exact body) with its fetch count and time
+    range, then one row per (feed, app); a NULL body is one value of its own.
+    """
     rows = responses.filter((F.col("feed") != F.lit("catalog")) & F.col("app_id").isNotNull())
-    groups = rows.groupBy("feed", "app_id").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        (F.countDistinct("body")
-         + F.max(F.when(F.col("body").isNull(), 1).otherwise(0))).alias("distinct_bodies"),
+    per_body = rows.groupBy("feed", "app_id", "body").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"))
+    groups = per_body.groupBy("feed", "app_id").agg(
+        F.sum("n").alias("fetches"),
+        F.count(F.lit(1)).alias("distinct_bodies"),
+        F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"))
     return groups.filter(F.col("distinct_bodies") >= 2).select(
-        "feed", "app_id", "fetches", F.col("distinct_bodies").cast("bigint"),
+        "feed", "app_id", F.col("fetches").cast("bigint"), "distinct_bodies",
         "first_fetched", "last_fetched")
 
 

@@ -33,12 +33,18 @@ def ccu_daily_stats(snapshots: DataFrame) -> DataFrame:
 
 
 def ccu_retention(snapshots: DataFrame) -> DataFrame:
-    """Latest player count against the all-time peak, per app."""
-    ts_micros = F.unix_micros("collected_at")
-    per_app = snapshots.groupBy("app_id").agg(
-        F.count_distinct("ccu", "collected_at").alias("readings"),
+    """Latest player count against the all-time peak, per app.
+
+    Identical readings are collapsed first (a map-side combined aggregate on
+    the reading itself), so the per-app step needs no distinct count and
+    never duplicates the input the way a mixed distinct aggregate would.
+    """
+    readings = snapshots.select("app_id", "ccu", "collected_at").distinct()
+    neg_t = -F.unix_micros("collected_at")
+    per_app = readings.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("readings"),
         # Highest count; among equal counts the earliest time wins.
-        F.max(F.struct(F.col("ccu"), (-ts_micros).alias("neg_t"),
+        F.max(F.struct(F.col("ccu"), neg_t.alias("neg_t"),
                        F.col("collected_at"))).alias("peak"),
         # Latest time; among readings at that time the largest count wins.
         F.max(F.struct(F.col("collected_at"), F.col("ccu"))).alias("latest"))
