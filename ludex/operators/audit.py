@@ -11,17 +11,22 @@ from ludex.operators import normalize
 
 def payload_parse_report(responses: DataFrame) -> DataFrame:
     """Per feed: rows, well-formed bodies of the expected top-level shape,
-    distinct apps and the fetch time range."""
+    distinct apps and the fetch time range (summed per app first)."""
     parsed = F.when(F.col("feed") == F.lit("metadata"), parsing.is_json_array(F.col("body"))) \
         .otherwise(parsing.is_json_object(F.col("body")))
-    report = responses.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(parsed, F.lit(False))).alias("parsed"),
-        F.countDistinct("app_id").alias("distinct_apps"),
+    per_app = responses.groupBy("feed", "app_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(parsed, F.lit(False))).alias("n_parsed"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"))
+    report = per_app.groupBy("feed").agg(
+        F.sum("n").alias("rows"), F.sum("n_parsed").alias("parsed"),
+        F.count("app_id").alias("distinct_apps"),
+        F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"))
     return report.select(
-        "feed", "rows", "parsed", (F.col("rows") - F.col("parsed")).alias("unparseable"),
+        "feed", F.col("rows").cast("bigint"), F.col("parsed").cast("bigint"),
+        (F.col("rows") - F.col("parsed")).cast("bigint").alias("unparseable"),
         "distinct_apps", "first_fetched", "last_fetched").orderBy("feed")
 
 
@@ -49,12 +54,15 @@ def refetch_conflicts(responses: DataFrame) -> DataFrame:
 def unknown_app_responses(responses: DataFrame, games: DataFrame) -> DataFrame:
     """Per enrichment feed: responses and those for apps not in games."""
     known = games.select("app_id").distinct().withColumn("_known", F.lit(True))
-    rows = responses.filter(F.col("feed") != F.lit("catalog")).join(known, "app_id", "left")
+    per_app = (responses.filter(F.col("feed") != F.lit("catalog"))
+               .groupBy("feed", "app_id").agg(F.count(F.lit(1)).alias("n")))
+    flagged = per_app.join(known, "app_id", "left")
     unknown = F.col("_known").isNull()
-    return rows.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(unknown).alias("unknown_responses"),
-        F.countDistinct(F.when(unknown, F.col("app_id"))).alias("unknown_apps"),
+    return flagged.groupBy("feed").agg(
+        F.sum("n").cast("bigint").alias("responses"),
+        F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("unknown_responses"),
+        F.count_if(unknown & F.col("app_id").isNotNull()).alias("unknown_apps"),
     ).orderBy("feed")
 
 

@@ -59,21 +59,30 @@ def market_kpis(games: DataFrame, tags: DataFrame) -> DataFrame:
 
 def tag_stats(tags, games, financials, reviews, min_games: int = 10) -> DataFrame:
     """Per tag over paid games: game count and mean price, owners, rating,
-    and non-zero median playtime (floored at 0)."""
+    and non-zero median playtime (floored at 0).
+
+    Means are over tag rows (a repeated row counts twice), the count is of
+    distinct games. Rows are first summed per (tag, game), then per tag, so
+    the distinct count needs no duplicated input.
+    """
     rows = (tags.select("app_id", "tag")
             .join(paid(games).select("app_id", "price_usd"), "app_id")
             .join(financials.select("app_id", "owners_min", "median_playtime"), "app_id", "left")
             .join(reviews.select("app_id", "positive_pct"), "app_id", "left"))
-    playtime = F.avg(F.when(F.col("median_playtime") != 0, F.col("median_playtime")))
-    stats = rows.groupBy("tag").agg(
-        F.countDistinct("app_id").alias("game_count"),
-        F.avg("price_usd").alias("avg_price"),
-        F.avg("owners_min").alias("avg_owners"),
-        F.avg("positive_pct").alias("avg_rating"),
-        playtime.alias("avg_playtime"))
-    stats = stats.withColumn(
-        "avg_playtime",
-        F.when(F.col("avg_playtime") < 0, F.lit(0.0)).otherwise(F.col("avg_playtime")))
+    playtime = F.when(F.col("median_playtime") != 0, F.col("median_playtime"))
+    parts = {"price": F.col("price_usd"), "owners": F.col("owners_min"),
+             "rating": F.col("positive_pct"), "playtime": playtime}
+    per_game = rows.groupBy("tag", "app_id").agg(*[
+        e for k, c in parts.items() for e in (
+            F.sum(c.cast("double")).alias(f"s_{k}"), F.count(c).alias(f"n_{k}"))])
+    stats = per_game.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("game_count"),
+        *[(F.sum(f"s_{k}") / F.sum(f"n_{k}")).alias(f"m_{k}") for k in parts])
+    mean_playtime = F.col("m_playtime")
+    stats = stats.select(
+        "tag", "game_count", F.col("m_price").alias("avg_price"),
+        F.col("m_owners").alias("avg_owners"), F.col("m_rating").alias("avg_rating"),
+        F.when(mean_playtime < 0, F.lit(0.0)).otherwise(mean_playtime).alias("avg_playtime"))
     return (stats.filter(F.col("game_count") >= F.lit(min_games))
             .orderBy(F.desc("game_count"), F.asc("tag")).select(*TAG_STAT_COLUMNS))
 
