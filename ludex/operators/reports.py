@@ -54,7 +54,7 @@ def market_kpis(games: DataFrame, tags: DataFrame) -> DataFrame:
         F.count_if(F.col("is_indie")).alias("indie_games"),
         F.avg(F.when((price > F.lit(0.0)) & ~F.isnan(price), price)).alias("avg_price"))
     t = tags.agg(F.count(F.lit(1)).alias("tag_rows"))
-    return g.crossJoin(t).select("total_games", "indie_games", "avg_price", "tag_rows")
+    return g.crossJoin(F.broadcast(t)).select("total_games", "indie_games", "avg_price", "tag_rows")
 
 
 def tag_stats(tags, games, financials, reviews, min_games: int = 10) -> DataFrame:
@@ -139,8 +139,9 @@ def price_band_summary(banded: DataFrame) -> DataFrame:
         F.avg("owners_min").alias("avg_owners"),
         F.avg("positive_pct").alias("avg_rating"),
         F.avg("total_reviews").alias("avg_reviews"))
-    bands = F.broadcast(band_table(banded.sparkSession))
-    return bands.join(agg, "price_band", "left").orderBy("band_order").select(
+    # One aggregate row per band at most, so the aggregate is the broadcast side.
+    bands = band_table(banded.sparkSession)
+    return bands.join(F.broadcast(agg), "price_band", "left").orderBy("band_order").select(
         "band_order", "price_band", "game_count", "avg_owners", "avg_rating", "avg_reviews")
 
 

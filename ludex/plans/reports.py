@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ludex import session
+from ludex.session import checkpoint_dir
 from ludex.config import ADULT_TAGS, DEFAULT_RANKING, RankingFilter, sql_list
 from ludex.operators import reports as R
 from ludex.plans.common import tables
@@ -101,7 +102,8 @@ def top_trend_tags(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame
 def tag_trend_series(spark: SparkSession, data_dir: str, tags=None,
                      default_count: int = 6) -> DataFrame:
     """Yearly counts of chosen tags; by default the leading trend tags."""
-    cells = tag_year_counts(spark, data_dir)
+    checkpoint_dir(spark)
+    cells = tag_year_counts(spark, data_dir).checkpoint(eager=True)
     if tags is None:
         chosen = R.top_trend_tags(cells, default_count).select("tag")
     else:
@@ -109,14 +111,22 @@ def tag_trend_series(spark: SparkSession, data_dir: str, tags=None,
     return R.tag_trend_series(cells, chosen)
 
 
+def _materialized_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag statistics computed once (one row per tag) for reports that read
+    them several times; the checkpoint also cuts their lineage."""
+    checkpoint_dir(spark)
+    return tag_stats(spark, data_dir).checkpoint(eager=True)
+
+
 def niche_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags with known mean owners against the benchmark rating."""
-    return R.niche_map(tag_stats(spark, data_dir))
+    return R.niche_map(_materialized_tag_stats(spark, data_dir))
 
 
 def ideal_niches(spark: SparkSession, data_dir: str, q: float = 0.35) -> DataFrame:
     """Well-rated tags with few competing games, best rated first."""
-    return R.ideal_niches(niche_map(spark, data_dir), q)
+    niches = R.niche_map(_materialized_tag_stats(spark, data_dir)).checkpoint(eager=True)
+    return R.ideal_niches(niches, q)
 
 
 def format_niches(spark: SparkSession, data_dir: str) -> DataFrame:
