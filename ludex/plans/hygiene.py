@@ -145,7 +145,7 @@ def _target_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), name)
 
 
-# ---- reference SQL (DuckDB) over the stored tables -------------------------
+# ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 _NUMERIC = {
     "games": ("app_id", "price_usd", "metacritic_score"),

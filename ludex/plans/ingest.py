@@ -173,7 +173,7 @@ def excluded_name_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.excluded_name_terms(_responses(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) over the stored tables -------------------------
+# ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 _INT_JSON = "('BIGINT', 'UBIGINT')"
 

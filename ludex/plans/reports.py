@@ -173,7 +173,7 @@ def export_ranking_csv(spark: SparkSession, data_dir: str,
         .orderBy("rank", "app_id")
 
 
-# ---- reference SQL (DuckDB) over the stored tables -------------------------
+# ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 MARKET_KPIS_SQL = """
 SELECT count(*) AS total_games, count(*) FILTER (WHERE is_indie) AS indie_games,

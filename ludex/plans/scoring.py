@@ -146,7 +146,7 @@ def score_changes(spark: SparkSession, data_dir: str, as_of=None,
     return audit.score_changes(stored, fresh_ranking(spark, data_dir, as_of, cfg))
 
 
-# ---- reference SQL (DuckDB) over the stored tables -------------------------
+# ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 
 GAME_FACTS_SQL = """

@@ -39,7 +39,7 @@ def ccu_collection_gaps(spark: SparkSession, data_dir: str,
     return P.ccu_collection_gaps(_snapshots(spark, data_dir), gap_hours)
 
 
-# ---- reference SQL (DuckDB) over the stored tables -------------------------
+# ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 DEDUPE_SNAPSHOTS_SQL = """
 SELECT app_id, ccu, collected_at, count(*) AS copies

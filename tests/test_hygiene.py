@@ -1,4 +1,4 @@
-"""Hygiene jobs: reference SQL, CSV round trips, sanitising and migration."""
+"""Hygiene jobs: expected-result SQL, CSV round trips, sanitising and migration."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from tests.conftest import assert_same_rows, data_root, duck, rows_of_spark
     ("sanitize_numbers", hygiene.sanitize_numbers, hygiene.SANITIZE_NUMBERS_SQL),
     ("split_rejects", hygiene.split_rejects, hygiene.SPLIT_REJECTS_SQL),
 ], ids=["profile_numeric", "sanitize_numbers", "split_rejects"])
-def test_matches_reference_sql(spark, name, job, sql, scale):
+def test_matches_expected_sql(spark, name, job, sql, scale):
     d = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, d), duck(d), sql, ordered=(name == "profile_numeric"))
 

@@ -1,4 +1,4 @@
-"""Landed-batch queries against their reference SQL, on the test scale and on
+"""Landed-batch queries against their expected-result SQL, on the test scale and on
 the odd tables (nulls, repeats, broken bodies)."""
 
 from __future__ import annotations
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, key, scale):
+def test_matches_expected_sql(spark, name, job, sql, key, scale):
     d = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, d), duck(d), sql, key_cols=key)

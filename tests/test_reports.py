@@ -1,4 +1,4 @@
-"""Dashboard report queries against their reference SQL."""
+"""Dashboard report queries against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Scoring queries against their reference SQL, plus the worked example."""
+"""Scoring queries against their expected-result SQL, plus the worked example."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql, key):
+def test_matches_expected_sql(spark, sf_dir, name, job, sql, key):
     assert_same_rows(job(spark, sf_dir), duck(sf_dir), sql, key_cols=key)
 
 

@@ -1,4 +1,4 @@
-"""Player-count history queries against reference SQL and brute force."""
+"""Player-count history queries against expected-result SQL and brute force."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, key, scale):
+def test_matches_expected_sql(spark, name, job, sql, key, scale):
     d = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, d), duck(d), sql, key_cols=key)
 
