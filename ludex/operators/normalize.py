@@ -39,6 +39,12 @@ def catalog_listings(responses: DataFrame,
     return rows.withColumn("excluded", parsing.name_excluded(F.col("name"), terms))
 
 
+def exclude_by_name(df: DataFrame, terms=config.EXCLUDED_NAME_TERMS,
+                    name_col: str = "name") -> DataFrame:
+    """Drop rows whose lower-cased name contains any term as a substring."""
+    return df.filter(~parsing.name_excluded(F.coalesce(F.col(name_col), F.lit("")), terms))
+
+
 def catalog_candidates(responses: DataFrame,
                        terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
     return catalog_listings(responses, terms).select(

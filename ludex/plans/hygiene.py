@@ -75,11 +75,7 @@ def clean_csv_tables(spark: SparkSession, data_dir: str, csv_dir: str | None = N
         export_tables_csv(spark, data_dir, source, table_names)
     target = session.new_run_dir(spark, "csv_clean")
     rows = []
-    for name in table_names:
-        path = f"{source}/{name}"
-        if not fs.path_exists(spark, path):
-            continue
-        df = csv.read_csv(spark, path, infer=True)
+    for name, df in csv.read_csv_tables(spark, source, table_names).items():
         fixed, converted = H.restore_integer_columns(df)
         fixed.write.options(**csv.WRITE_OPTIONS).csv(f"{target}/{name}")
         rows.append((name, ",".join(converted), f"{target}/{name}"))

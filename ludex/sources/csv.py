@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from ludex import fs
+
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -78,3 +80,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         F.from_json(F.col(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, _NESTED) else F.col(f.name)
         for f in schema.fields])
+
+
+def read_csv_tables(spark: SparkSession, directory: str, names) -> dict[str, DataFrame]:
+    """Each ``<directory>/<name>`` CSV output with inferred types; missing ones skipped."""
+    out = {}
+    for name in names:
+        path = f"{directory.rstrip('/')}/{name}"
+        if fs.path_exists(spark, path):
+            out[name] = read_csv(spark, path, infer=True)
+    return out
