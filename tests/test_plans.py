@@ -41,3 +41,16 @@ def test_feed_filter_reaches_the_scan(spark, sf_dir):
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "EqualTo(feed,store)" in pushed
     assert "ReadSchema: struct<feed:string,app_id:bigint,fetched_at:timestamp,body:string>" in plan
+
+
+@pytest.mark.parametrize("job", [snapshots.ccu_daily_stats, snapshots.ccu_retention,
+                                 snapshots.ccu_percentiles_approx,
+                                 snapshots.ccu_collection_gaps, snapshots.dedupe_snapshots],
+                         ids=lambda j: j.__name__)
+def test_snapshot_aggregates_combine_before_the_shuffle(spark, sf_dir, job):
+    """A hot title's readings are pre-aggregated in each task before any shuffle."""
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    below = plan[first_exchange:]
+    assert re.search(r"(HashAggregate|ObjectHashAggregate|SortAggregate)\(keys=", below)
+    assert "Window" not in below

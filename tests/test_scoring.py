@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.operators import scoring as S
 from ludex.plans import scoring
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -50,3 +51,21 @@ def test_ranking_independent_of_partitioning(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_global_rank_splits_a_hot_score(spark):
+    """A third of the rows share one score; partitions stay balanced, ranks exact."""
+    from ludex.operators.ranking import global_row_number
+    n = 30000
+    df = spark.range(n).select(
+        F.col("id").alias("app_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.0)).otherwise(F.col("id") / n * 100)
+        .alias("opportunity_score"),
+        F.lit(5.0).alias("complexity_score"), F.lit(50.0).alias("positive_pct"),
+        F.lit(1.0).alias("revenue_per_review"))
+    ranked = global_row_number(df, S.rank_order(), num_partitions=8)
+    sizes = [r[1] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * n / 8
+    got = [r.app_id for r in ranked.orderBy("rank").collect()]
+    want = [r.app_id for r in df.orderBy(*S.rank_order()).collect()]
+    assert got == want
