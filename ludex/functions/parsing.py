@@ -9,22 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Accepted release-date layouts, tried in order: "8 Feb, 2018", "Feb 8, 2018",
-# and a bare year, read as 1 January.
-RELEASE_DATE_PATTERNS = ("d MMM, yyyy", "MMM d, yyyy", "yyyy")
+# and a bare year, read as 1 January. Each entry: the layout's shape with
+# capture groups, and the group numbers of day, month and year (0: absent).
+RELEASE_DATE_LAYOUTS = (
+    (r"^([0-9]{1,2}) ([A-Za-z]{3}), ([0-9]{4})$", 1, 2, 3),
+    (r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", 2, 1, 3),
+    (r"^([0-9]{4})$", 0, 0, 1),
+)
 
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# English three-letter month names, matched without regard to case.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun",
+          "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 def release_date_from_text(text: Column) -> Column:
     """Date of a store release-date text, NULL when no layout matches.
 
     Runs of spaces are collapsed first. Impossible dates, full month names,
-    quarter and month-only texts and year 0 give NULL.
+    quarter and month-only texts and year 0 give NULL. The date is built from
+    the captured parts, so no text is ever handed to a parser that can fail.
     """
-    collapsed = F.regexp_replace(text, " +", " ")
-    parsed = F.coalesce(*[
-        F.try_to_date(collapsed, p) for p in RELEASE_DATE_PATTERNS])
-    return F.when(F.year(parsed) >= 1, parsed)
+    t = F.regexp_replace(text, " +", " ")
+    month_of = F.create_map(*[e for i, m in enumerate(MONTHS)
+                              for e in (F.lit(m), F.lit(i + 1))])
+    day = month = year = None
+    for shape, d, m, y in RELEASE_DATE_LAYOUTS:
+        hit = t.rlike(shape)
+        d_val = F.regexp_extract(t, shape, d).cast("int") if d else F.lit(1)
+        m_val = (F.try_element_at(month_of, F.lower(F.regexp_extract(t, shape, m)))
+                 if m else F.lit(1))
+        y_val = F.regexp_extract(t, shape, y).cast("int")
+        day = F.when(hit, d_val) if day is None else day.when(hit, d_val)
+        month = F.when(hit, m_val) if month is None else month.when(hit, m_val)
+        year = F.when(hit, y_val) if year is None else year.when(hit, y_val)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = (year >= 1) & month.isNotNull() & (day >= 1) & (day <= month_end)
+    return F.when(valid, F.make_date(year, month, day))
+
+
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def price_from_overview(overview_json: Column) -> Column:

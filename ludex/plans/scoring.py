@@ -12,7 +12,7 @@ from ludex.config import LOW_COMPLEXITY_TAGS as _LO, MEDIUM_COMPLEXITY_TAGS as _
 from ludex.config import sql_list as _l
 from ludex.operators import audit, merge
 from ludex.operators import scoring as S
-from ludex.operators.ranking import global_row_number
+from ludex.operators.ranking import global_row_number, top_k
 from ludex.plans.common import as_of_column, tables, write_table
 from ludex.sources import csv
 
@@ -108,9 +108,15 @@ _TOP_COLUMNS = ("app_id", "name", "price_usd", "revenue_estimate", "positive_pct
 
 def top_opportunities(spark: SparkSession, data_dir: str, as_of=None, k: int = 20,
                       cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
-    """The ``k`` best-ranked games of a fresh run."""
-    run = scoring_run(spark, data_dir, as_of, cfg)
-    return run.filter(F.col("rank") <= k).orderBy("rank").select(*_TOP_COLUMNS)
+    """The ``k`` best-ranked games of a fresh run.
+
+    The rank is the position in a total order, so the first ``k`` rows of
+    that order are taken directly (a top-k per task, then a merge of k rows
+    per task) instead of numbering every scored game.
+    """
+    games, fin, rev, tags = _inputs(spark, data_dir)
+    scored = S.scored_games(games, fin, rev, tags, cfg)
+    return top_k(scored, S.rank_order(), k, position="rank").select(*_TOP_COLUMNS)
 
 
 def export_scores_csv(spark: SparkSession, data_dir: str, as_of=None,
