@@ -17,33 +17,49 @@ GAME_COLUMNS = ("app_id", "name", "release_date", "is_indie", "is_free",
                 "price_usd", "metacritic_score", "short_description")
 
 
-def store_winners(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
-    """Per store id, the latest counting store response of a catalog candidate.
+def candidate_store_rows(responses: DataFrame, apps: DataFrame | None = None,
+                         terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
+    """Accepted store rows of catalog candidates.
 
     Candidates are catalog apps none of whose listings is excluded by name;
-    they are applied to the requested ids before the store bodies are decoded.
-    Ties on time go to the greatest body text.
+    they are applied to the requested ids before any store body is decoded.
     """
-    candidates = normalize.catalog_apps(responses, terms).filter(~F.col("excluded"))
-    store = of_feed(responses, "store").join(
-        candidates.select("app_id"), "app_id", "left_semi")
-    rows = normalize.store_rows(store)
+    apps = apps if apps is not None else normalize.catalog_apps(responses, terms)
+    candidates = apps.filter(~F.col("excluded")).select("app_id")
+    store = of_feed(responses, "store").join(candidates, "app_id", "left_semi")
+    return normalize.store_rows(store)
+
+
+def winners_of(rows: DataFrame) -> DataFrame:
+    """Per store id, the latest row; ties on time go to the greatest body."""
     return merge.latest_per_key(rows, ["app_id"], ["fetched_at", "body"],
                                 [*GAME_COLUMNS[1:]])
 
 
+def store_winners(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
+    """Per store id, the latest counting store response of a catalog candidate."""
+    return winners_of(candidate_store_rows(responses, terms=terms))
+
+
 def load_store_catalog(games: DataFrame, responses: DataFrame, as_of: Column,
-                       terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
+                       terms=config.EXCLUDED_NAME_TERMS,
+                       rows: DataFrame | None = None) -> DataFrame:
     """The next games table: winners replace or add rows, last write wins."""
-    winners = store_winners(responses, terms).withColumn("collected_at", as_of)
+    rows = rows if rows is not None else candidate_store_rows(responses, terms=terms)
+    winners = winners_of(rows).withColumn("collected_at", as_of)
     return merge.upsert_latest(games, winners.select(*games.columns), ["app_id"])
 
 
-def ingest_summary(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
-    """requested, saved, ignored and excluded catalog apps of one store load."""
-    apps = normalize.catalog_apps(responses, terms)
-    saved = normalize.store_rows(of_feed(responses, "store")).select(
-        F.col("requested_id").alias("app_id")).distinct().withColumn("saved", F.lit(True))
+def ingest_summary(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS,
+                   apps: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """requested, saved, ignored and excluded catalog apps of one store load.
+
+    Only candidates can be saved, so the candidates' store rows suffice.
+    """
+    apps = apps if apps is not None else normalize.catalog_apps(responses, terms)
+    rows = rows if rows is not None else candidate_store_rows(responses, apps, terms)
+    saved = rows.select(F.col("requested_id").alias("app_id")).distinct() \
+        .withColumn("saved", F.lit(True))
     flagged = apps.join(saved, "app_id", "left")
     requested = ~F.col("excluded")
     got = F.coalesce(F.col("saved"), F.lit(False))

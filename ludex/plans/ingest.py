@@ -13,6 +13,7 @@ from ludex import config
 from ludex.functions.parsing import utc_day
 from ludex.operators import audit, ingest, normalize
 from ludex.plans.common import as_of_column, tables, write_frame, write_table
+from ludex.session import checkpoint_dir
 from ludex.sources.payloads import read_responses
 
 
@@ -63,9 +64,15 @@ def load_store_catalog(spark: SparkSession, data_dir: str, as_of=None,
     games = tables(spark, data_dir, "games")[0]
     responses = _responses(spark, data_dir)
     as_of_col = as_of_column(as_of, responses, "fetched_at")
-    out, path = write_table(spark, ingest.load_store_catalog(games, responses, as_of_col, terms),
-                            "games")
-    ingest.ingest_summary(responses, terms).write.parquet(f"{path}/_load_summary")
+    # Catalog apps and the candidates' decoded store rows are small and used
+    # twice (upsert and counts): decode once, checkpoint, reuse.
+    checkpoint_dir(spark)
+    apps = normalize.catalog_apps(responses, terms).checkpoint(eager=True)
+    rows = ingest.candidate_store_rows(responses, apps, terms).checkpoint(eager=True)
+    nxt = ingest.load_store_catalog(games, responses, as_of_col, terms, rows=rows)
+    out, path = write_table(spark, nxt, "games")
+    ingest.ingest_summary(responses, terms, apps=apps, rows=rows).write.parquet(
+        f"{path}/_load_summary")
     return out
 
 
