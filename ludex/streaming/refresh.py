@@ -14,12 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ludex import fs, session
+from ludex import fs, schemas, session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
 from ludex.plans.common import tables
 from ludex.plans.refresh import STATE_TABLES, apply_batch
 from ludex.sources.payloads import stream_responses
-from ludex.sources.tables import read_path
+from ludex.sources.tables import conform, read_path
 
 
 def _committed(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -41,9 +41,12 @@ def current_state(spark: SparkSession, data_dir: str, state_dir: str,
     done = {b: a for b, a in _committed(spark, state_dir).items()
             if before is None or b < before}
     snapshots = state["ccu_snapshots"]
-    for b in sorted(done):
-        snapshots = snapshots.unionByName(
-            read_path(spark, f"{done[b]}/ccu_snapshots_appended", "ccu_snapshots"))
+    if done:
+        # One scan over every committed batch's appended readings.
+        appended = (spark.read.schema(schemas.CCU_SNAPSHOTS)
+                    .option("recursiveFileLookup", "true")
+                    .parquet(*[f"{done[b]}/ccu_snapshots_appended" for b in sorted(done)]))
+        snapshots = snapshots.unionByName(conform(appended, "ccu_snapshots"))
     if done:
         last = done[max(done)]
         for name in STATE_TABLES:
