@@ -8,7 +8,6 @@ session with no checkpoint folder configured gets a fresh temporary one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -65,12 +64,3 @@ def _parent(path: str) -> str:
 def _join(*parts: str) -> str:
     head = parts[0].rstrip("/")
     return "/".join([head] + [p.strip("/") for p in parts[1:]])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file checks in local runs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
