@@ -19,10 +19,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, INTEGRAL_TYPES + FRACTIONAL_TYPES)]
 
 
-def is_fractional(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, FRACTIONAL_TYPES)
-
-
 def finite(c: Column) -> Column:
     """True for a non-NULL value that is neither NaN nor infinite."""
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

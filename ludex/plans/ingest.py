@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex import config
 from ludex.functions.parsing import utc_day
-from ludex.operators import audit, ingest, normalize
+from ludex.operators import audit, ingest, merge, normalize
 from ludex.plans.common import as_of_column, tables, write_frame, write_table
 from ludex.session import checkpoint_dir
 from ludex.sources.payloads import read_responses
@@ -125,7 +125,7 @@ def append_ccu_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = readings.withColumn("collected_date", utc_day(F.col("collected_at")))
     appended, _ = write_frame(spark, readings, "ccu_snapshots_appended",
                               partition_by=["collected_date"])
-    return current.unionByName(appended.select(*current.columns))
+    return merge.append_rows(current, appended)
 
 
 def fill_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

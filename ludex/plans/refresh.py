@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ludex import schemas, session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
 from ludex.functions.parsing import utc_day
-from ludex.operators import ingest
+from ludex.operators import ingest, merge
 from ludex.operators import scoring as S
 from ludex.plans.common import as_of_column, tables
 from ludex.plans.scoring import merge_scores
@@ -46,8 +46,8 @@ def apply_batch(state: dict[str, DataFrame], responses: DataFrame, as_of: Column
     appended = f"{out_dir}/ccu_snapshots_appended"
     write_version(readings.withColumn("collected_date", utc_day(F.col("collected_at"))),
                   appended, ["collected_date"])
-    nxt["ccu_snapshots"] = state["ccu_snapshots"].unionByName(
-        read_path(spark, appended, "ccu_snapshots"))
+    nxt["ccu_snapshots"] = merge.append_rows(
+        state["ccu_snapshots"], read_path(spark, appended, "ccu_snapshots"))
     save("game_metadata", ingest.fill_missing_metadata(state["game_metadata"], games, responses))
     scored = S.scored_games(games, nxt["game_financials"], nxt["game_reviews"],
                             nxt["game_tags"], cfg)

@@ -28,10 +28,6 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def write_version(df: DataFrame, path: str, partition_by=None) -> str:
     """Write a new table version to a fresh path; never overwrites input."""
     writer = df.write.mode("errorifexists")

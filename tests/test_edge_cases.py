@@ -245,3 +245,21 @@ def test_worked_scoring_example(spark):
         assert r.ccu_to_owners_ratio == pytest.approx(ratio)
         assert r.complexity_score == cx
         assert r.opportunity_score == pytest.approx(score, abs=1e-5)
+
+
+def test_exclude_by_name_keeps_unnamed_rows(spark):
+    df = spark.createDataFrame([(1, "Ghost Town"), (2, "Star Farm"), (3, None),
+                                (4, "Mega Bundle")], "app_id bigint, name string")
+    assert [r.app_id for r in normalize.exclude_by_name(df).collect()] == [2, 3]
+
+
+def test_read_payloads_of_one_feed(spark):
+    from ludex.sources.payloads import read_payloads
+    from tests.conftest import data_root, duck
+    d = f"{data_root()}/sf0.001"
+    got = read_payloads(spark, d, "ccu")
+    assert got.columns == ["app_id", "page", "fetched_at", "body"]
+    want = duck(d).sql("SELECT count(*) FROM api_responses WHERE feed = 'ccu'").fetchall()[0][0]
+    assert got.count() == want
+    with pytest.raises(ValueError):
+        read_payloads(spark, d, "prices")
