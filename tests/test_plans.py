@@ -54,3 +54,23 @@ def test_snapshot_aggregates_combine_before_the_shuffle(spark, sf_dir, job):
     below = plan[first_exchange:]
     assert re.search(r"(HashAggregate|ObjectHashAggregate|SortAggregate)\(keys=", below)
     assert "Window" not in below
+
+
+@pytest.mark.parametrize("job", [snapshots.ccu_daily_stats, snapshots.ccu_collection_gaps,
+                                 ingest.parse_store_batch, scoring.fresh_ranking],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job):
+    from pyspark.sql import functions as F
+
+    def instants(df):
+        cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c)
+                for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    base = instants(job(spark, small_dir))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        other = instants(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == base
