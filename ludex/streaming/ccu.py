@@ -63,15 +63,17 @@ def stream_ccu_snapshots(spark: SparkSession, data_dir: str, sink: str | None =
 PEAK_COLUMNS = ("app_id", "window_start", "readings", "max_ccu", "min_ccu")
 
 
+def read_commits(spark: SparkSession, commits: str) -> dict[int, str]:
+    """Committed micro-batches and the folder each one committed, read in one
+    scan of the marker folder (``batch_id=N`` partitions of one-row files)."""
+    if not fs.list_dirs(spark, commits):
+        return {}
+    markers = spark.read.schema("attempt string, batch_id bigint").parquet(commits)
+    return {int(r.batch_id): r.attempt for r in markers.collect()}
+
+
 def _committed_partials(spark: SparkSession, sink: str) -> dict[int, str]:
-    """Committed micro-batches and the folder each one committed."""
-    commits = f"{sink}/_commits"
-    out = {}
-    for name in fs.list_dirs(spark, commits):
-        if name.startswith("batch_id="):
-            marker = spark.read.parquet(f"{commits}/{name}").first()
-            out[int(name.split("=", 1)[1])] = marker["attempt"]
-    return out
+    return read_commits(spark, f"{sink}/_commits")
 
 
 def _write_partials(spark: SparkSession, sink: str):

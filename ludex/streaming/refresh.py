@@ -2,7 +2,8 @@
 
 Each micro-batch is applied with ``ludex.plans.refresh.apply_batch`` to the
 tables as the last committed batch left them, and written below
-``state_dir/batch=N``. A batch counts once its commit marker exists; on a
+``state_dir/batch=N``. A batch counts once its marker exists under
+``state_dir/_commits``; on a
 replay the uncommitted attempt is ignored and rewritten in a fresh folder,
 and a committed batch is skipped. Restarting resumes from the stream's
 checkpoint and the last committed batch.
@@ -14,24 +15,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ludex import fs, schemas, session
+from ludex import schemas, session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
 from ludex.plans.common import tables
 from ludex.plans.refresh import STATE_TABLES, apply_batch
+from ludex.streaming.ccu import read_commits
 from ludex.sources.payloads import stream_responses
 from ludex.sources.tables import conform, read_path
 
 
 def _committed(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """Committed batch ids and the attempt folder each one committed."""
-    out = {}
-    for name in fs.list_dirs(spark, state_dir):
-        if not name.startswith("batch="):
-            continue
-        marker = f"{state_dir}/{name}/_commit"
-        if fs.path_exists(spark, marker):
-            out[int(name.split("=", 1)[1])] = spark.read.parquet(marker).first()["attempt"]
-    return out
+    return read_commits(spark, f"{state_dir}/_commits")
 
 
 def current_state(spark: SparkSession, data_dir: str, state_dir: str,
@@ -69,7 +64,7 @@ def _apply(spark: SparkSession, data_dir: str, state_dir: str, cfg: ScoringConfi
         finally:
             responses.unpersist()
         spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
-            f"{state_dir}/batch={batch_id}/_commit")
+            f"{state_dir}/_commits/batch_id={batch_id}")
     return run
 
 
