@@ -3,9 +3,8 @@
 Each micro-batch is applied with ``ludex.plans.refresh.apply_batch`` to the
 tables as the last committed batch left them, and written below
 ``state_dir/batch=N``. A batch counts once its marker exists under
-``state_dir/_commits``; on a
-replay the uncommitted attempt is ignored and rewritten in a fresh folder,
-and a committed batch is skipped. Restarting resumes from the stream's
+``state_dir/_commits``; on a replay the uncommitted attempt is ignored and
+rewritten in a fresh folder, and a committed batch is skipped. Restarting resumes from the stream's
 checkpoint and the last committed batch.
 """
 
