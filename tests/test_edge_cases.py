@@ -263,3 +263,18 @@ def test_read_payloads_of_one_feed(spark):
     assert got.count() == want
     with pytest.raises(ValueError):
         read_payloads(spark, d, "prices")
+
+
+def test_empty_tables_give_empty_results(spark):
+    empty = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in schemas.TABLES}
+    scored = scoring.scored_games(empty["games"], empty["game_financials"],
+                                  empty["game_reviews"], empty["game_tags"])
+    assert scoring.rank_scored(scored, F.lit(T0)).count() == 0
+    stats = reports.tag_stats(empty["game_tags"], empty["games"], empty["game_financials"],
+                              empty["game_reviews"])
+    assert reports.ideal_niches(reports.niche_map(stats)).count() == 0
+    banded = reports.price_bands(empty["games"], empty["game_financials"], empty["game_reviews"])
+    summary = reports.price_band_summary(banded).collect()
+    assert len(summary) == 6 and all(r.game_count is None for r in summary)
+    kpis = reports.market_kpis(empty["games"], empty["game_tags"]).first()
+    assert (kpis.total_games, kpis.avg_price, kpis.tag_rows) == (0, None, 0)
