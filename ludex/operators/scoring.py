@@ -65,19 +65,27 @@ def game_facts(games: DataFrame, financials: DataFrame, reviews: DataFrame) -> D
             .select(*FACT_COLUMNS))
 
 
-def adult_games(tags: DataFrame, cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
-    """app_ids carrying any blocked tag (exact, case-sensitive)."""
-    return tags.filter(F.col("tag").isin(*cfg.adult_tags)).select("app_id")
+def quality_filter(facts: DataFrame, cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """Paid games at or above the minimum price with enough reviews.
+
+    NULL price or reviews fail; the free flag is not consulted.
+    """
+    price = F.col("price_usd")
+    return facts.filter(
+        (price > F.lit(0.0)) & ~F.isnan(price) & (price >= F.lit(cfg.min_price))
+        & (F.col("total_reviews") >= F.lit(cfg.min_reviews)))
+
+
+def exclude_tagged(df: DataFrame, tags: DataFrame, blocked) -> DataFrame:
+    """Drop games carrying any blocked tag (exact match); untagged games stay."""
+    hits = tags.filter(F.col("tag").isin(*blocked)).select("app_id")
+    return df.join(hits, "app_id", "left_anti")
 
 
 def eligible_facts(facts: DataFrame, tags: DataFrame,
                    cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
     """Facts of games the score considers: price, review and adult-tag gates."""
-    price = F.col("price_usd")
-    kept = facts.filter(
-        (price > F.lit(0.0)) & ~F.isnan(price) & (price >= F.lit(cfg.min_price))
-        & (F.col("total_reviews") >= F.lit(cfg.min_reviews)))
-    return kept.join(adult_games(tags, cfg), "app_id", "left_anti")
+    return exclude_tagged(quality_filter(facts, cfg), tags, cfg.adult_tags)
 
 
 def eligible_games(facts, tags, cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
@@ -131,22 +139,48 @@ def complexity_scores(games: DataFrame, tags: DataFrame,
         "app_id", "high_tags", "medium_tags", "low_tags", "complexity_score")
 
 
+def with_revenue_estimate(df: DataFrame, factor: float = 0.35) -> DataFrame:
+    """owners_min * price_usd * factor; no owner data gives 0."""
+    revenue = F.col("owners_min") * F.col("price_usd") * F.lit(factor)
+    return df.withColumn("revenue_estimate", F.coalesce(revenue, F.lit(0.0)))
+
+
+def with_revenue_per_review(df: DataFrame) -> DataFrame:
+    """revenue_estimate / total_reviews, or NULL without reviews."""
+    return df.withColumn(
+        "revenue_per_review",
+        F.when(F.col("total_reviews") > 0,
+               F.col("revenue_estimate") / F.col("total_reviews")))
+
+
+def with_retention_ratio(df: DataFrame) -> DataFrame:
+    """peak_ccu / owners_min when owners are known and positive, else NULL.
+
+    A fraction, not capped at 1.
+    """
+    owners, peak = F.col("owners_min"), F.col("peak_ccu")
+    return df.withColumn("ccu_to_owners_ratio",
+                         F.when((owners > 0) & peak.isNotNull(), peak / owners))
+
+
+def fill_score_defaults(df: DataFrame, cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
+    """NULL features count as 0 (complexity as its base); the filled values
+    are the ones stored."""
+    out = df
+    for c in ("revenue_estimate", "revenue_per_review", "ccu_to_owners_ratio", "positive_pct"):
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
+    if "complexity_score" in df.columns:
+        out = out.withColumn("complexity_score",
+                             F.coalesce(F.col("complexity_score"), F.lit(cfg.base_complexity)))
+    return out
+
+
 def with_features(eligible: DataFrame, tags: DataFrame,
                   cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
     """Unscaled features; NULL inputs count as 0."""
-    owners, peak = F.col("owners_min"), F.col("peak_ccu")
-    revenue = F.coalesce(owners * F.col("price_usd") * F.lit(cfg.revenue_factor),
-                         F.lit(0.0))
-    out = eligible.withColumn("revenue_estimate", revenue)
-    out = out.withColumn(
-        "revenue_per_review",
-        F.when(F.col("total_reviews") > 0,
-               F.col("revenue_estimate") / F.col("total_reviews")).otherwise(F.lit(0.0)))
-    out = out.withColumn(
-        "ccu_to_owners_ratio",
-        F.when((owners > 0) & peak.isNotNull(), peak / owners).otherwise(F.lit(0.0)))
-    out = out.withColumn("positive_pct", F.coalesce(F.col("positive_pct"), F.lit(0.0)))
-    return with_complexity(out, tags, cfg)
+    out = with_revenue_estimate(eligible, cfg.revenue_factor)
+    out = with_retention_ratio(with_revenue_per_review(out))
+    return with_complexity(fill_score_defaults(out, cfg), tags, cfg)
 
 
 def min_max_scale(df: DataFrame, cols, hi: float = 100.0, suffix: str = "_norm") -> DataFrame:
