@@ -110,19 +110,70 @@ def start_hourly_peak_stream(spark: SparkSession, landing_dir: str, sink: str,
     return writer.start()
 
 
-def read_hourly_peaks(spark: SparkSession, sink: str) -> DataFrame:
-    """Merge the per-batch partials into one row per app and hour."""
-    committed = _committed_partials(spark, sink)
-    if not committed:
-        return spark.createDataFrame(
-            [], "app_id bigint, window_start timestamp, readings bigint, "
+_PEAK_SCHEMA = ("app_id bigint, window_start timestamp, readings bigint, "
                 "max_ccu int, min_ccu int")
-    partials = spark.read.parquet(*[committed[b] for b in sorted(committed)])
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("app_id", "window_start").agg(
-        F.sum("readings").alias("readings"), F.max("max_ccu").alias("max_ccu"),
+        F.sum("readings").cast("bigint").alias("readings"),
+        F.max("max_ccu").alias("max_ccu"),
         F.min("min_ccu").alias("min_ccu")).select(*PEAK_COLUMNS)
 
 
+def _latest_compaction(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+    """(last batch folded in, folder) of the newest compaction, or (-1, None)."""
+    done = read_commits(spark, f"{sink}/_compactions")
+    if not done:
+        return -1, None
+    upto = max(done)
+    return upto, done[upto]
+
+
+def read_hourly_peaks(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per app and hour: the newest compaction merged with the
+    partials of the batches committed after it."""
+    upto, compacted = _latest_compaction(spark, sink)
+    return _read_peaks(spark, compacted, upto, _committed_partials(spark, sink))
+
+
+def _read_peaks(spark: SparkSession, compacted: str | None, upto: int,
+                committed: dict[int, str], last: int | None = None) -> DataFrame:
+    """Merge a compaction with the partials of batches in (upto, last]."""
+    newer = [path for b, path in sorted(committed.items())
+             if b > upto and (last is None or b <= last)]
+    parts = []
+    if compacted:
+        parts.append(spark.read.schema(_PEAK_SCHEMA).parquet(compacted))
+    if newer:
+        parts.append(spark.read.schema(_PEAK_SCHEMA).parquet(*newer))
+    if not parts:
+        return spark.createDataFrame([], _PEAK_SCHEMA)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _merge_partials(merged)
+
+
+def compact_hourly_peaks(spark: SparkSession, sink: str) -> int:
+    """Fold every committed partial into one compacted version.
+
+    Readers then scan one compaction plus the few partials committed since,
+    however long the stream has run. Written once with a marker; earlier
+    folders are left in place. Returns the last batch folded in.
+    """
+    committed = _committed_partials(spark, sink)
+    upto, compacted = _latest_compaction(spark, sink)
+    if not committed or max(committed) <= upto:
+        return upto
+    last = max(committed)
+    # Exactly the batches listed above, even if more commit meanwhile.
+    merged = _read_peaks(spark, compacted, upto, committed, last)
+    target = f"{sink}/compacted/upto={last}/attempt={uuid.uuid4().hex[:8]}"
+    merged.write.parquet(target)
+    spark.createDataFrame([(target,)], "attempt string").write.parquet(
+        f"{sink}/_compactions/batch_id={last}")
+    return last
+
+
 def stream_ccu_hourly_peaks(spark: SparkSession, data_dir: str, sink: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
     """Run the hourly peak stream over every landed file and return the result."""

@@ -108,3 +108,26 @@ def test_refresh_stream_applies_each_batch_once(spark, tmp_path):
     added = duck(src).sql(f"SELECT count(*) FROM ({READINGS_SQL}) r "
                           "WHERE app_id IN (SELECT app_id FROM games)").fetchall()[0][0]
     assert snapshots >= base + added
+
+
+def test_compaction_keeps_the_hourly_result(spark, tmp_path):
+    src = f"{data_root()}/sf0.01"
+    landing = tmp_path / "landing"
+    con, view, cut = _land_in_two_files(src, landing)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+    def run():
+        ccu.start_hourly_peak_stream(spark, str(landing), sink, ckpt,
+                                     file_name="batch-*.parquet").awaitTermination()
+
+    run()
+    before = sorted(rows_of_spark(ccu.read_hourly_peaks(spark, sink)))
+    assert ccu.compact_hourly_peaks(spark, sink) == 0
+    assert sorted(rows_of_spark(ccu.read_hourly_peaks(spark, sink))) == before
+    _land_second(con, view, cut, landing)
+    run()
+    after_stream = sorted(rows_of_spark(ccu.read_hourly_peaks(spark, sink)))
+    assert ccu.compact_hourly_peaks(spark, sink) == 1
+    assert ccu.compact_hourly_peaks(spark, sink) == 1
+    assert sorted(rows_of_spark(ccu.read_hourly_peaks(spark, sink))) == after_stream
+    assert len(after_stream) > len(before)
