@@ -131,3 +131,35 @@ def test_compaction_keeps_the_hourly_result(spark, tmp_path):
     assert ccu.compact_hourly_peaks(spark, sink) == 1
     assert sorted(rows_of_spark(ccu.read_hourly_peaks(spark, sink))) == after_stream
     assert len(after_stream) > len(before)
+
+
+def test_refresh_stream_equals_batch_refreshes(spark, tmp_path):
+    """Streaming two landed files gives the tables of two batch refreshes."""
+    from pyspark.sql import functions as F
+
+    from ludex import schemas
+    from ludex.plans.refresh import STATE_TABLES, apply_batch
+    from ludex.sources.tables import conform
+
+    src = f"{data_root()}/sf0.001"
+    landing = tmp_path / "landing"
+    con, view, cut = _land_in_two_files(src, landing)
+    _land_second(con, view, cut, landing)
+    state_dir, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    # Each file becomes its own micro-batch.
+    q = (refresh.stream_responses(spark, str(landing), "batch-*.parquet", max_files_per_trigger=1)
+         .writeStream.foreachBatch(refresh._apply(spark, src, state_dir, refresh.DEFAULT_SCORING))
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = refresh.current_state(spark, src, state_dir)
+
+    state = dict(zip(STATE_TABLES, tables(spark, src, *STATE_TABLES)))
+    for i, name in enumerate(["batch-1.parquet", "batch-2.parquet"]):
+        batch = conform(spark.read.parquet(str(landing / name)), "api_responses")
+        as_of = F.lit(batch.agg(F.max("fetched_at")).first()[0]).cast("timestamp")
+        state = apply_batch(state, batch, as_of, str(tmp_path / f"batch{i}"))
+    for name in STATE_TABLES:
+        cols = schemas.TABLES[name].fieldNames()
+        a = streamed[name].select(*cols)
+        b = state[name].select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
