@@ -106,10 +106,21 @@ def enrichment_responses(responses: DataFrame, feed: str, games: DataFrame,
     return out
 
 
-def refresh_financials(current, games, responses) -> DataFrame:
-    """First write wins: games without financials get their earliest response."""
-    stats = enrichment_responses(responses, "stats", games, skip=current)
-    rows = normalize.stats_rows(stats)
+def stored_stats_rows(games: DataFrame, responses: DataFrame) -> DataFrame:
+    """Decoded stats responses of stored games (financial columns and tag keys)."""
+    return normalize.stats_rows(enrichment_responses(responses, "stats", games))
+
+
+def refresh_financials(current, games, responses, rows: DataFrame | None = None) -> DataFrame:
+    """First write wins: games without financials get their earliest response.
+
+    ``rows`` may pass stats rows already decoded for stored games.
+    """
+    if rows is None:
+        stats = enrichment_responses(responses, "stats", games, skip=current)
+        rows = normalize.stats_rows(stats)
+    else:
+        rows = rows.join(current.select("app_id"), "app_id", "left_anti")
     first = merge.earliest_per_key(rows, ["app_id"], ["fetched_at", "body"],
                                    list(normalize.FINANCIAL_COLUMNS[1:]))
     return merge.insert_if_absent(current, first, ["app_id"])
@@ -124,9 +135,16 @@ def refresh_reviews(current, games, responses) -> DataFrame:
     return merge.insert_if_absent(current, first, ["app_id"])
 
 
-def refresh_tags(current, games, responses) -> DataFrame:
-    """Each game's tags become those of its latest non-empty stats response."""
-    sets = normalize.tag_sets(enrichment_responses(responses, "stats", games))
+def refresh_tags(current, games, responses, rows: DataFrame | None = None) -> DataFrame:
+    """Each game's tags become those of its latest non-empty stats response.
+
+    ``rows`` may pass stats rows already decoded for stored games; a body with
+    a non-empty tag object always has keys, so no tag set is lost there.
+    """
+    if rows is None:
+        sets = normalize.tag_sets(enrichment_responses(responses, "stats", games))
+    else:
+        sets = rows.filter(F.size("tag_keys") > 0)
     latest = merge.latest_per_key(sets, ["app_id"], ["fetched_at", "body"], ["tag_keys"])
     new_rows = latest.select("app_id", F.explode("tag_keys").alias("tag"))
     return merge.replace_children(current, new_rows, "app_id").distinct()

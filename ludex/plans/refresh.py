@@ -17,6 +17,7 @@ from ludex.operators import ingest, merge
 from ludex.operators import scoring as S
 from ludex.plans.common import as_of_column, tables
 from ludex.plans.scoring import merge_scores
+from ludex.session import checkpoint_dir
 from ludex.sources.payloads import read_responses
 from ludex.sources.tables import conform, read_path, write_version
 
@@ -39,8 +40,12 @@ def apply_batch(state: dict[str, DataFrame], responses: DataFrame, as_of: Column
         return nxt[name]
 
     games = save("games", ingest.load_store_catalog(state["games"], responses, as_of))
-    save("game_financials", ingest.refresh_financials(state["game_financials"], games, responses))
-    save("game_tags", ingest.refresh_tags(state["game_tags"], games, responses))
+    # Stats bodies feed both financials and tags: decode them once.
+    checkpoint_dir(spark)
+    stats = ingest.stored_stats_rows(games, responses).checkpoint(eager=True)
+    save("game_financials",
+         ingest.refresh_financials(state["game_financials"], games, responses, rows=stats))
+    save("game_tags", ingest.refresh_tags(state["game_tags"], games, responses, rows=stats))
     save("game_reviews", ingest.refresh_reviews(state["game_reviews"], games, responses))
     readings = ingest.append_ccu_batch(games, responses)
     appended = f"{out_dir}/ccu_snapshots_appended"

@@ -51,3 +51,17 @@ def test_enrichment_only_touches_stored_games(spark, tmp_path):
         assert new.join(games, "app_id", "left_anti").count() == 0, name
     scores = out["opportunity_scores"]
     assert scores.filter(F.col("collected_at").isNull()).count() == 0
+
+
+def test_shared_stats_decoding_matches_standalone_loads(spark):
+    d = f"{data_root()}/odd"
+    fin, tags, games = tables(spark, d, "game_financials", "game_tags", "games")
+    responses = read_responses(spark, d)
+    rows = ingest.stored_stats_rows(games, responses)
+    for alone, shared in [
+        (ingest.refresh_financials(fin, games, responses),
+         ingest.refresh_financials(fin, games, responses, rows=rows)),
+        (ingest.refresh_tags(tags, games, responses),
+         ingest.refresh_tags(tags, games, responses, rows=rows)),
+    ]:
+        assert alone.exceptAll(shared).count() == 0 and shared.exceptAll(alone).count() == 0
