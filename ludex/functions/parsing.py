@@ -10,11 +10,12 @@ from pyspark.sql import Column, functions as F
 
 # Accepted release-date layouts, tried in order: "8 Feb, 2018", "Feb 8, 2018",
 # and a bare year, read as 1 January. Each entry: the layout's shape with
-# capture groups, and the group numbers of day, month and year (0: absent).
+# capture groups (``\z``: the very end, not before a final line break), and the
+# group numbers of day, month and year (0: absent).
 RELEASE_DATE_LAYOUTS = (
-    (r"^([0-9]{1,2}) ([A-Za-z]{3}), ([0-9]{4})$", 1, 2, 3),
-    (r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", 2, 1, 3),
-    (r"^([0-9]{4})$", 0, 0, 1),
+    (r"^([0-9]{1,2}) ([A-Za-z]{3}), ([0-9]{4})\z", 1, 2, 3),
+    (r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})\z", 2, 1, 3),
+    (r"^([0-9]{4})\z", 0, 0, 1),
 )
 
 # English three-letter month names, matched without regard to case.

@@ -31,7 +31,7 @@ def catalog_listings(responses: DataFrame,
         F.from_json("body", schemas.CATALOG_BODY).alias("listing"))
     rows = pages.select("page", "fetched_at",
                         F.explode("listing").alias("key", "entry"))
-    rows = rows.filter(F.col("key").rlike("^[0-9]+$")).select(
+    rows = rows.filter(F.col("key").rlike(r"^[0-9]+\z")).select(
         F.col("key").try_cast("bigint").alias("app_id"),
         F.coalesce(F.col("entry.name"), F.lit("")).alias("name"),
         "page", "fetched_at")

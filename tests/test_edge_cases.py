@@ -33,7 +33,8 @@ def store_body(app_id, **data):
 def test_name_exclusion_is_a_substring_test(spark):
     body = json.dumps({"1": {"name": "Ghost Town"}, "2": {"name": "Demon Hill"},
                        "3": {"name": "Star DLC"}, "4": {"name": "Star Farm"},
-                       "5": {"name": None}, "x7": {"name": "Bad Key"}})
+                       "5": {"name": None}, "x7": {"name": "Bad Key"},
+                       "8\n": {"name": "Line Break Key"}})
     rows = normalize.catalog_candidates(responses(spark, [("catalog", None, 0, T0, body)]))
     got = {r.app_id: (r.name, r.excluded) for r in rows.collect()}
     assert got == {1: ("Ghost Town", True), 2: ("Demon Hill", True), 3: ("Star DLC", True),
@@ -58,6 +59,7 @@ def test_store_gating(spark):
     ("2023", date(2023, 1, 1)), ("8 Feb,  2018", date(2018, 2, 8)),
     ("", None), ("Aug 2023", None), ("Q1 2024", None), ("31 Feb, 2023", None),
     ("21 August, 2023", None), ("0000", None), ("Coming soon", None), (None, None),
+    ("2018\n", None), ("8 feb, 2018", date(2018, 2, 8)),
 ])
 def test_release_dates(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
