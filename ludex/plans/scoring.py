@@ -106,7 +106,7 @@ _TOP_COLUMNS = ("app_id", "name", "price_usd", "revenue_estimate", "positive_pct
                 "complexity_score", "opportunity_score", "rank")
 
 
-def top_opportunities(spark: SparkSession, data_dir: str, as_of=None, k: int = 20,
+def top_opportunities(spark: SparkSession, data_dir: str, k: int = 20,
                       cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
     """The ``k`` best-ranked games of a fresh run.
 
