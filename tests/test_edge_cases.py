@@ -280,3 +280,53 @@ def test_empty_tables_give_empty_results(spark):
     assert len(summary) == 6 and all(r.game_count is None for r in summary)
     kpis = reports.market_kpis(empty["games"], empty["game_tags"]).first()
     assert (kpis.total_games, kpis.avg_price, kpis.tag_rows) == (0, None, 0)
+
+
+def _python_release_date(text):
+    """Plain-Python statement of the rule: collapse spaces, try the layouts."""
+    import re as _re
+    from datetime import datetime as _dt
+    if text is None:
+        return None
+    t = _re.sub(" +", " ", text)
+    for fmt in ("%d %b, %Y", "%b %d, %Y", "%Y"):
+        try:
+            if t != t.strip():
+                return None
+            return _dt.strptime(t, fmt).date()
+        except ValueError:
+            continue
+    return None
+
+
+def test_release_dates_match_python_on_generated_texts(spark):
+    """Generated texts (made up for the test) against Python's strptime."""
+    import random
+    rnd = random.Random(7)
+    months = ["Jan", "feb", "MAR", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov",
+              "Dec", "Sept", "Foo", "February", "Ma"]
+
+    def day():
+        return rnd.choice([str(rnd.randint(0, 39)), f"{rnd.randint(0, 9):02d}"])
+
+    def year():
+        return rnd.choice([f"{rnd.randint(0, 2999):04d}", str(rnd.randint(0, 99)), "20188"])
+
+    def sp():
+        return rnd.choice([" ", " ", "  "])
+
+    layouts = [
+        lambda: f"{day()}{sp()}{rnd.choice(months)},{sp()}{year()}",
+        lambda: f"{rnd.choice(months)}{sp()}{day()},{sp()}{year()}",
+        lambda: year(),
+        lambda: f"{rnd.choice(months)}{sp()}{year()}",
+        lambda: f"Q{rnd.randint(1, 4)} {year()}",
+        lambda: f"{day()} {rnd.choice(months)} {year()}",
+    ]
+    texts = [rnd.choice(layouts)() for _ in range(4000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", parsing.release_date_from_text(F.col("t")).alias("d")).collect()
+    mismatches = [(r.t, r.d, _python_release_date(r.t)) for r in got
+                  if r.d != _python_release_date(r.t)]
+    assert not mismatches, mismatches[:10]
+    assert sum(1 for r in got if r.d is not None) > 300
