@@ -330,3 +330,16 @@ def test_release_dates_match_python_on_generated_texts(spark):
                   if r.d != _python_release_date(r.t)]
     assert not mismatches, mismatches[:10]
     assert sum(1 for r in got if r.d is not None) > 300
+
+
+def test_positive_share_rounds_like_python(spark):
+    """Every pair positive <= total <= 400 rounds as Python's round(x, 2)."""
+    import json as _json
+    pairs = [(p, t) for t in range(1, 401) for p in range(0, t + 1)]
+    rows = [("reviews", i, None, T0, _json.dumps(
+        {"success": 1, "query_summary": {"total_positive": p, "total_reviews": t}}))
+        for i, (p, t) in enumerate(pairs)]
+    got = {r.app_id: r.positive_pct
+           for r in normalize.parse_review_batch(responses(spark, rows)).collect()}
+    bad = [(p, t, got[i]) for i, (p, t) in enumerate(pairs) if got[i] != round(p / t * 100, 2)]
+    assert not bad, bad[:10]
