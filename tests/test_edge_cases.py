@@ -343,3 +343,31 @@ def test_positive_share_rounds_like_python(spark):
            for r in normalize.parse_review_batch(responses(spark, rows)).collect()}
     bad = [(p, t, got[i]) for i, (p, t) in enumerate(pairs) if got[i] != round(p / t * 100, 2)]
     assert not bad, bad[:10]
+
+
+def test_display_text_matches_python_formatting(spark):
+    """Generated values, exact halves included, against Python's format()."""
+    import random
+    rnd = random.Random(11)
+    values = [0.125, 91.25, 2.5, 3.5, 0.005, 1234567.5, 999999.0, 1000.0, 999.5]
+    values += [round(rnd.uniform(0, 100), rnd.randint(0, 4)) for _ in range(1500)]
+    values += [rnd.randint(0, 40) / 8 for _ in range(300)]
+    values += [rnd.uniform(0, 5e7) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", fmt.price_text(F.col("x")).alias("price"),
+                    fmt.percent_text(F.col("x")).alias("pct"),
+                    fmt.score_text(F.col("x")).alias("score"),
+                    fmt.owners_text(F.col("x")).alias("owners"),
+                    fmt.revenue_text(F.col("x")).alias("revenue")).collect()
+
+    def revenue(x):
+        if x >= 1_000_000:
+            return f"${x / 1_000_000:.2f}M"
+        if x >= 1_000:
+            return f"${x / 1_000:.0f}K"
+        return f"${x:.0f}"
+
+    for r in got:
+        x = r.x
+        assert (r.price, r.pct, r.score, r.owners, r.revenue) == (
+            f"${x:.2f}", f"{x:.1f}%", f"{x:.1f}", f"{x:,.0f}", revenue(x)), x
