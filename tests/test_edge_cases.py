@@ -371,3 +371,34 @@ def test_display_text_matches_python_formatting(spark):
         x = r.x
         assert (r.price, r.pct, r.score, r.owners, r.revenue) == (
             f"${x:.2f}", f"{x:.1f}%", f"{x:.1f}", f"{x:,.0f}", revenue(x)), x
+
+
+def test_owner_ranges_match_a_plain_python_rule(spark):
+    """Generated owner texts (made up for the test) against a plain rule."""
+    import random
+    rnd = random.Random(5)
+
+    def num():
+        n = rnd.randint(0, 5_000_000)
+        return rnd.choice([f"{n:,}", str(n), f" {n:,} ", "x", "", "-20", "1 000"])
+
+    texts = [rnd.choice([f"{num()}..{num()}", f"{num()} .. {num()}", num(),
+                         f"{num()} .. {num()} .. {num()}", "...", ".."]) for _ in range(3000)]
+    texts.append(None)
+
+    def rule(t):
+        if t is None:
+            return (None, None)
+        parts = t.split("..")
+        if len(parts) < 2:
+            return (None, None)
+        try:
+            lo, hi = (int(p.replace(",", "").replace(" ", "")) for p in parts[:2])
+        except ValueError:
+            return (None, None)
+        return (lo, hi)
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    lo, hi = parsing.owner_bounds(F.col("t"))
+    for r in df.select("t", lo.alias("lo"), hi.alias("hi")).collect():
+        assert (r.lo, r.hi) == rule(r.t), r.t
