@@ -58,3 +58,51 @@ def test_gaps_brute_force_on_made_up_readings(spark):
     want = sorted((7, a, b) for a, b in zip(distinct, distinct[1:])
                   if (b - a) > timedelta(hours=24))
     assert got == want
+
+
+def test_snapshot_reports_brute_force_with_a_hot_title(spark):
+    """Made-up readings: one title holds a third of the rows, with exact
+    repeats and rows written out of time order."""
+    import random
+    from collections import defaultdict
+    rnd = random.Random(3)
+    t0 = datetime(2026, 1, 1)
+    rows = []
+    for i in range(6000):
+        app = 1 if i % 3 == 0 else rnd.randint(2, 40)
+        ts = t0 + timedelta(seconds=rnd.choice([rnd.randint(0, 90 * 86400),
+                                                 rnd.randint(0, 9) * 86400 * 3]))
+        rows.append((app, rnd.randint(0, 50), ts))
+    rows += rnd.sample(rows, 500)
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "app_id bigint, ccu int, collected_at timestamp")
+
+    distinct = sorted(set(rows))
+    times = defaultdict(set)
+    for a, c, t in distinct:
+        times[a].add(t)
+    want_gaps = sorted((a, x, y) for a, ts in times.items()
+                       for x, y in zip(sorted(ts), sorted(ts)[1:])
+                       if (y - x) > timedelta(hours=24))
+    got_gaps = sorted((r.app_id, r.gap_start, r.gap_end)
+                      for r in P.ccu_collection_gaps(df, 24.0).collect())
+    assert got_gaps == want_gaps
+
+    by_app = defaultdict(list)
+    for a, c, t in distinct:
+        by_app[a].append((c, t))
+    for r in P.ccu_retention(df).collect():
+        readings = by_app[r.app_id]
+        peak = max(c for c, _ in readings)
+        latest = max(t for _, t in readings)
+        latest_ccu = max(c for c, t in readings if t == latest)
+        assert (r.readings, r.peak_ccu, r.latest_at, r.latest_ccu) == \
+            (len(readings), peak, latest, latest_ccu)
+        assert r.peak_at == min(t for c, t in readings if c == peak)
+
+    per_day = defaultdict(list)
+    for a, c, t in distinct:
+        per_day[(a, t.date())].append(c)
+    got_days = {(r.app_id, r.day): (r.readings, r.min_ccu, r.max_ccu)
+                for r in P.ccu_daily_stats(df).collect()}
+    assert got_days == {k: (len(v), min(v), max(v)) for k, v in per_day.items()}
