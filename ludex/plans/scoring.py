@@ -119,11 +119,13 @@ def top_opportunities(spark: SparkSession, data_dir: str, k: int = 20,
     return top_k(scored, S.rank_order(), k, position="rank").select(*_TOP_COLUMNS)
 
 
-def export_scores_csv(spark: SparkSession, data_dir: str, as_of=None,
+def export_scores_csv(spark: SparkSession, data_dir: str,
                       cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
-    """Write the full scored frame as one CSV output and return its rows."""
-    run = scoring_run(spark, data_dir, as_of, cfg)
-    return write_scored_csv(run, session.new_version_path(spark, "scores_csv"))
+    """Write the full scored frame (before ranking) as one CSV output and
+    return its rows; no rank is computed for it."""
+    games, fin, rev, tags = _inputs(spark, data_dir)
+    scored = S.scored_games(games, fin, rev, tags, cfg)
+    return write_scored_csv(scored, session.new_version_path(spark, "scores_csv"))
 
 
 def store_opportunity_scores(spark: SparkSession, data_dir: str, as_of=None,
