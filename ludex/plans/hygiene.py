@@ -211,3 +211,10 @@ def _outcome(table: str) -> str:
 
 SPLIT_REJECTS_SQL = "SELECT table_name, outcome, count(*) AS rows FROM (" + " UNION ALL ".join(
     _outcome(t) for t in schemas.BASE_TABLES) + ") o GROUP BY table_name, outcome"
+
+# Stored text is valid UTF-8, so sanitising must leave every value as it is.
+SANITIZE_STRINGS_SQL = """
+SELECT app_id, name, release_date, is_indie, is_free, price_usd, metacritic_score,
+       short_description, collected_at
+FROM games
+"""

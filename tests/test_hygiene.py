@@ -17,7 +17,8 @@ from tests.conftest import assert_same_rows, data_root, duck, rows_of_spark
     ("profile_numeric", hygiene.profile_numeric, hygiene.PROFILE_NUMERIC_SQL),
     ("sanitize_numbers", hygiene.sanitize_numbers, hygiene.SANITIZE_NUMBERS_SQL),
     ("split_rejects", hygiene.split_rejects, hygiene.SPLIT_REJECTS_SQL),
-], ids=["profile_numeric", "sanitize_numbers", "split_rejects"])
+    ("sanitize_strings", hygiene.sanitize_strings, hygiene.SANITIZE_STRINGS_SQL),
+], ids=["profile_numeric", "sanitize_numbers", "split_rejects", "sanitize_strings"])
 def test_matches_expected_sql(spark, name, job, sql, scale):
     d = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, d), duck(d), sql, ordered=(name == "profile_numeric"))
