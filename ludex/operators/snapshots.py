@@ -58,11 +58,12 @@ def ccu_retention(snapshots: DataFrame) -> DataFrame:
                F.col("latest.ccu") / F.col("peak.ccu")).alias("retention"))
 
 
-def ccu_percentiles_approx(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
+def ccu_percentiles_approx(snapshots: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile per app; exact count, min, max.
 
     ``percentile_approx`` keeps a mergeable sketch per app whose rank error is
-    at most 1/accuracy of the app's readings.
+    at most 1/accuracy of the app's readings (0.1% by default, ten times
+    inside a 1% budget, with a sketch small enough for millions of apps).
     """
     return snapshots.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("readings"),

@@ -28,7 +28,7 @@ def ccu_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ccu_percentiles_approx(spark: SparkSession, data_dir: str,
-                           accuracy: int = 10000) -> DataFrame:
+                           accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of players per game."""
     return P.ccu_percentiles_approx(_snapshots(spark, data_dir), accuracy)
 

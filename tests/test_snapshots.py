@@ -28,11 +28,13 @@ def test_matches_expected_sql(spark, name, job, sql, key, scale):
     assert_same_rows(job(spark, d), duck(d), sql, key_cols=key)
 
 
-def test_percentiles_within_rank_error(spark, sf_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_percentiles_within_rank_error(spark, scale):
     """Approximate quantiles stay within 1% of n in rank of the exact order."""
-    pdf = duck(sf_dir).sql("SELECT app_id, ccu FROM ccu_snapshots").df()
+    d = f"{data_root()}/{scale}"
+    pdf = duck(d).sql("SELECT app_id, ccu FROM ccu_snapshots").df()
     groups = {k: sorted(v) for k, v in pdf.groupby("app_id")["ccu"]}
-    out = S.ccu_percentiles_approx(spark, sf_dir).collect()
+    out = S.ccu_percentiles_approx(spark, d).collect()
     assert len(out) == len(groups)
     for r in out:
         vals = groups[r.app_id]
