@@ -13,10 +13,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ludex.plans import hygiene, ingest, refresh, reports, scoring, snapshots
+from ludex.plans import hygiene, ingest, market, refresh, reports, scoring, snapshots
 from ludex.streaming import ccu, refresh as refresh_stream
 
-_MODULES = (scoring, reports, snapshots, ingest, hygiene, refresh, ccu, refresh_stream)
+_MODULES = (scoring, reports, market, snapshots, ingest, hygiene, refresh, ccu, refresh_stream)
 
 
 def jobs() -> dict:

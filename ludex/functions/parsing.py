@@ -87,11 +87,16 @@ def owner_bounds(text: Column) -> tuple[Column, Column]:
 
 def indie_flag(categories: Column, genres: Column) -> Column:
     """True if any category or genre description equals "indie", any case."""
-    empty = F.array().cast("array<struct<description:string>>")
+    empty = F.array().cast("array<string>")
     labels = F.concat(F.coalesce(categories, empty), F.coalesce(genres, empty))
-    return F.coalesce(
-        F.exists(labels, lambda x: F.lower(x["description"]) == F.lit("indie")),
-        F.lit(False))
+    return F.exists(labels, lambda x: F.coalesce(
+        F.lower(F.get_json_object(x, "$.description")) == F.lit("indie"), F.lit(False)))
+
+
+def well_formed(text: Column) -> Column:
+    """The text if it is one JSON value and nothing else, NULL otherwise."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    return F.when(alone, text)
 
 
 def is_json_object(text: Column) -> Column:
@@ -119,11 +124,11 @@ def json_key_count(text: Column) -> Column:
 
 
 def names_of(items: Column) -> Column:
-    """Names of a list of ``{name: ...}`` objects, in order, unnamed skipped.
+    """Names of a list of ``{name: ...}`` JSON texts, in order, unnamed skipped.
 
     A missing list gives an empty array.
     """
-    names = F.filter(F.transform(items, lambda x: x["name"]),
+    names = F.filter(F.transform(items, lambda x: F.get_json_object(x, "$.name")),
                      lambda n: n.isNotNull())
     return F.coalesce(names, F.array().cast("array<string>"))
 

@@ -12,8 +12,9 @@ from ludex.operators import normalize
 def payload_parse_report(responses: DataFrame) -> DataFrame:
     """Per feed: rows, well-formed bodies of the expected top-level shape,
     distinct apps and the fetch time range (summed per app first)."""
-    parsed = F.when(F.col("feed") == F.lit("metadata"), parsing.is_json_array(F.col("body"))) \
-        .otherwise(parsing.is_json_object(F.col("body")))
+    body = parsing.well_formed(F.col("body"))
+    parsed = F.when(F.col("feed") == F.lit("metadata"), parsing.is_json_array(body)) \
+        .otherwise(parsing.is_json_object(body))
     per_app = responses.groupBy("feed", "app_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.coalesce(parsed, F.lit(False))).alias("n_parsed"),
@@ -33,11 +34,11 @@ def payload_parse_report(responses: DataFrame) -> DataFrame:
 def refetch_conflicts(responses: DataFrame) -> DataFrame:
     """Apps fetched more than once from one feed with differing bodies.
 
-    First one row per (feed, app, exact body) with its fetch count and time
+    First one row per (feed, app, digest of the body) with its fetch count and time
     range, then one row per (feed, app); a NULL body is one value of its own.
     """
     rows = responses.filter((F.col("feed") != F.lit("catalog")) & F.col("app_id").isNotNull())
-    per_body = rows.groupBy("feed", "app_id", "body").agg(
+    per_body = rows.groupBy("feed", "app_id", F.sha2("body", 256).alias("digest")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"))

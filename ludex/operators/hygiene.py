@@ -55,14 +55,23 @@ def sanitize_numbers(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, N.FRACTIONAL_TYPES):
             out.append(F.when(N.fits_int64(c, True), c).alias(f.name))
+        elif isinstance(f.dataType, T.LongType):
+            # The one 64-bit integer whose magnitude has no positive counterpart.
+            out.append(F.when(c != F.lit(-(1 << 63)), c).alias(f.name))
         else:
             out.append(c)
     return df.select(*out)
 
 
+#: Stands for replacement characters that were in a text from the start.
+_KEPT_MARK = "\ufdd0\ufdd1"
+
+
 def clean_text(c):
-    """Drop invalid UTF-8 sequences; valid text passes through untouched."""
-    repaired = F.regexp_replace(F.make_valid_utf8(c), "\\x{FFFD}", "")
+    """Drop invalid UTF-8 sequences; valid characters stay, in order."""
+    marked = F.make_valid_utf8(F.replace(c, F.lit("\ufffd"), F.lit(_KEPT_MARK)))
+    repaired = F.replace(F.replace(marked, F.lit("\ufffd"), F.lit("")),
+                         F.lit(_KEPT_MARK), F.lit("\ufffd"))
     return F.when(F.is_valid_utf8(c), c).otherwise(repaired)
 
 

@@ -8,7 +8,7 @@ no row and never fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ludex import config, schemas
 from ludex.functions import parsing
@@ -18,6 +18,11 @@ STORE_COLUMNS = ("app_id", "name", "release_date", "is_indie", "is_free",
                  "price_usd", "metacritic_score", "short_description", "fetched_at")
 
 
+def _json() -> Column:
+    """The body, or NULL if it holds anything but one JSON value."""
+    return parsing.well_formed(F.col("body"))
+
+
 def catalog_listings(responses: DataFrame,
                      terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
     """One row per listed app of every parseable catalog page.
@@ -28,12 +33,12 @@ def catalog_listings(responses: DataFrame,
     """
     pages = of_feed(responses, "catalog").select(
         "page", "fetched_at",
-        F.from_json("body", schemas.CATALOG_BODY).alias("listing"))
+        F.from_json(_json(), schemas.CATALOG_BODY).alias("listing"))
     rows = pages.select("page", "fetched_at",
                         F.explode("listing").alias("key", "entry"))
     rows = rows.filter(F.col("key").rlike(r"^[0-9]+\z")).select(
         F.col("key").try_cast("bigint").alias("app_id"),
-        F.coalesce(F.col("entry.name"), F.lit("")).alias("name"),
+        F.coalesce(F.get_json_object("entry", "$.name"), F.lit("")).alias("name"),
         "page", "fetched_at")
     rows = rows.filter(F.col("app_id").isNotNull())
     return rows.withColumn("excluded", parsing.name_excluded(F.col("name"), terms))
@@ -65,7 +70,7 @@ def store_rows(responses: DataFrame) -> DataFrame:
     """
     store = of_feed(responses, "store").select(
         F.col("app_id").alias("requested_id"), "fetched_at", "body",
-        F.try_element_at(F.from_json("body", schemas.STORE_BODY),
+        F.try_element_at(F.from_json(_json(), schemas.STORE_BODY),
                          F.col("app_id").cast("string")).alias("entry"))
     data = F.col("entry.data")
     accepted = store.filter(
@@ -97,8 +102,8 @@ def stats_rows(responses: DataFrame) -> DataFrame:
     """
     stats = of_feed(responses, "stats").select(
         "app_id", "fetched_at", "body",
-        F.from_json("body", schemas.STATS_BODY).alias("s"))
-    stats = stats.filter(parsing.json_key_count(F.col("body")) > 0)
+        F.from_json(_json(), schemas.STATS_BODY).alias("s"))
+    stats = stats.filter(parsing.json_key_count(_json()) > 0)
     owners_min, owners_max = parsing.owner_bounds(F.col("s.owners"))
     return stats.select(
         "app_id",
@@ -128,7 +133,7 @@ def tag_sets(responses: DataFrame) -> DataFrame:
     """
     stats = of_feed(responses, "stats").select(
         "app_id", "fetched_at", "body",
-        F.map_keys(F.from_json("body", schemas.STATS_BODY)["tags"]).alias("tag_keys"))
+        F.map_keys(F.from_json(_json(), schemas.STATS_BODY)["tags"]).alias("tag_keys"))
     return stats.filter(F.size("tag_keys") > 0)
 
 
@@ -146,7 +151,7 @@ def review_rows(responses: DataFrame) -> DataFrame:
     """Accepted review responses: success 1 and a non-empty summary."""
     reviews = of_feed(responses, "reviews").select(
         "app_id", "fetched_at", "body",
-        F.from_json("body", schemas.REVIEWS_BODY).alias("r"))
+        F.from_json(_json(), schemas.REVIEWS_BODY).alias("r"))
     summary = F.col("r.query_summary")
     reviews = reviews.filter((F.col("r.success") == F.lit(1))
                              & (F.size(summary) > 0))
@@ -179,7 +184,7 @@ def parse_ccu_batch(responses: DataFrame) -> DataFrame:
     """
     ccu = of_feed(responses, "ccu").select(
         "app_id", "fetched_at",
-        F.from_json("body", schemas.CCU_BODY)["response"].alias("r"))
+        F.from_json(_json(), schemas.CCU_BODY)["response"].alias("r"))
     ccu = ccu.filter((F.col("r.result") == F.lit(1))
                      & F.col("r.player_count").isNotNull())
     return ccu.select("app_id", F.col("r.player_count").alias("ccu"),
@@ -191,23 +196,26 @@ METADATA_COLUMNS = ("app_id", "developer", "publisher", "engine", "genres",
 
 
 def _last_with_flag(companies, flag: str):
-    flagged = F.filter(companies, lambda c: F.coalesce(c[flag], F.lit(False)))
-    return F.try_element_at(flagged, F.lit(-1))["company"]["name"]
+    flagged = F.filter(companies, lambda c: F.coalesce(
+        F.get_json_object(c, f"$.{flag}") == F.lit("true"), F.lit(False)))
+    return F.get_json_object(F.try_element_at(flagged, F.lit(-1)), "$.company.name")
 
 
 def metadata_rows(responses: DataFrame) -> DataFrame:
     """Metadata from the first hit of each non-empty search response list."""
     meta = of_feed(responses, "metadata").select(
         "app_id", "fetched_at", "body",
-        F.from_json("body", schemas.METADATA_BODY).alias("hits"))
-    meta = meta.filter(parsing.starts_as_array(F.col("body")) & (F.size("hits") > 0))
-    hit = F.try_element_at(F.col("hits"), F.lit(1))
+        F.from_json(_json(), schemas.METADATA_BODY).alias("hits"))
+    meta = meta.filter(parsing.starts_as_array(_json()) & (F.size("hits") > 0))
+    meta = meta.withColumn("hit", F.from_json(F.try_element_at(
+        F.col("hits"), F.lit(1)), schemas.METADATA_HIT))
+    hit = F.col("hit")
     companies = hit["involved_companies"]
     return meta.select(
         "app_id",
         _last_with_flag(companies, "developer").alias("developer"),
         _last_with_flag(companies, "publisher").alias("publisher"),
-        F.try_element_at(hit["game_engines"], F.lit(1))["name"].alias("engine"),
+        F.get_json_object(F.try_element_at(hit["game_engines"], F.lit(1)), "$.name").alias("engine"),
         parsing.names_of(hit["genres"]).alias("genres"),
         parsing.names_of(hit["themes"]).alias("themes"),
         parsing.names_of(hit["game_modes"]).alias("game_modes"),
@@ -221,8 +229,9 @@ def parse_metadata_batch(responses: DataFrame) -> DataFrame:
 
 def metadata_records(responses: DataFrame) -> DataFrame:
     """Every hit of every parseable search list with an id and a name."""
-    meta = of_feed(responses, "metadata").filter(parsing.starts_as_array(F.col("body"))).select(
-        F.explode(F.from_json("body", schemas.METADATA_BODY)).alias("hit"))
+    meta = of_feed(responses, "metadata").filter(parsing.starts_as_array(_json())).select(
+        F.explode(F.from_json(_json(), schemas.METADATA_BODY)).alias("text")).select(
+        F.from_json("text", schemas.METADATA_HIT).alias("hit"))
     return (meta.select(F.col("hit.id").alias("external_id"),
                         F.col("hit.name").alias("record_name"))
             .filter(F.col("external_id").isNotNull()

@@ -35,7 +35,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str,
     path = session.new_version_path(spark, name)
     out = conform(df, name) if name in schemas.TABLES else df
     write_version(out, path, partition_by)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(out.schema).parquet(path)
     if name in schemas.TABLES:
         back = conform(back, name)
     return back, path
@@ -46,4 +46,5 @@ def write_frame(spark: SparkSession, df: DataFrame, name: str,
     """Write any frame as a new version under ``name`` and read it back."""
     path = session.new_version_path(spark, name)
     write_version(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns), path
+    # A partitioned write of no rows leaves no file to read a schema from.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns), path

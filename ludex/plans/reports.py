@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ludex import session
 from ludex.session import checkpoint_dir
@@ -152,25 +151,15 @@ def format_ranking(spark: SparkSession, data_dir: str,
     return R.format_ranking(ranking_page(spark, data_dir, flt))
 
 
-_RANKING_CSV_SCHEMA = ("app_id bigint, rank int, name string, price string, "
-                       "revenue string, rating string, complexity_score double, "
-                       "score string, tags string")
-
-
 def export_ranking_csv(spark: SparkSession, data_dir: str,
                        flt: RankingFilter = DEFAULT_RANKING,
                        path: str | None = None) -> DataFrame:
     """Write the formatted ranking page as CSV in rank order; return its rows."""
-    page = format_ranking(spark, data_dir, flt)
+    checkpoint_dir(spark)
+    page = format_ranking(spark, data_dir, flt).checkpoint()
     target = path or session.new_version_path(spark, "ranking_csv")
-    csv.write_csv(page.select("rank", "name", "price", "revenue", "rating",
-                              "complexity_score", "score", "tags", "app_id"),
-                  target, single_file=flt.n is not None)
-    back = csv.read_csv(spark, target, schema=T.StructType.fromDDL(
-        "rank int, name string, price string, revenue string, rating string, "
-        "complexity_score double, score string, tags string, app_id bigint"))
-    return back.select(*T.StructType.fromDDL(_RANKING_CSV_SCHEMA).fieldNames()) \
-        .orderBy("rank", "app_id")
+    csv.write_csv(page.orderBy("rank", "app_id").drop("app_id"), target)
+    return page.orderBy("rank", "app_id")
 
 
 # ---- expected-result SQL (DuckDB) over the stored tables -------------------------

@@ -112,15 +112,17 @@ TABLE_KEYS = {
 
 # ---- bodies of landed responses, one schema per feed ----------------------
 
-CATALOG_BODY = "map<string,struct<name:string>>"
+# Elements of lists and maps are read as their JSON text and decoded one by one,
+# so that a malformed element costs only itself.
+
+CATALOG_BODY = "map<string,string>"
 
 STORE_ENTRY = (
     "struct<success:boolean,data:struct<type:string,name:string,"
     "store_appid:bigint,is_free:boolean,short_description:string,"
     "release_date:struct<date:string>,price_overview:string,"
     "metacritic:struct<score:int>,"
-    "categories:array<struct<description:string>>,"
-    "genres:array<struct<description:string>>>>"
+    "categories:array<string>,genres:array<string>>>"
 )
 STORE_BODY = f"map<string,{STORE_ENTRY}>"
 
@@ -135,13 +137,11 @@ REVIEWS_BODY = "struct<success:int,query_summary:map<string,string>>"
 
 CCU_BODY = "struct<response:struct<result:int,player_count:int>>"
 
-_NAMED = "array<struct<name:string>>"
 METADATA_HIT = (
-    f"struct<id:bigint,name:string,genres:{_NAMED},themes:{_NAMED},"
-    f"game_modes:{_NAMED},game_engines:{_NAMED},"
-    "involved_companies:array<struct<company:struct<name:string>,"
-    "developer:boolean,publisher:boolean>>>"
+    "struct<id:bigint,name:string,genres:array<string>,themes:array<string>,"
+    "game_modes:array<string>,game_engines:array<string>,"
+    "involved_companies:array<string>>"
 )
-METADATA_BODY = f"array<{METADATA_HIT}>"
+METADATA_BODY = "array<string>"
 
 FEEDS = ("catalog", "store", "stats", "reviews", "ccu", "metadata")

@@ -48,16 +48,12 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header below ``path``.
 
-    ``single_file`` puts a small, already ordered result into one file.
-    Larger results keep their partitioning: part files follow the order of
-    a preceding sort.
+    Part files follow the order of a preceding sort.
     """
     out = flatten_for_csv(df)
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 

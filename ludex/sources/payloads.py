@@ -26,11 +26,14 @@ def read_payloads(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def stream_responses(spark: SparkSession, landing_dir: str,
-                     file_name: str = "api_responses.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream: every new Parquet file is read once."""
-    reader = (spark.readStream.schema(schemas.API_RESPONSES)
-              .option("pathGlobFilter", file_name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+                     file_name: str = "api_responses*",
+                     max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landed responses as a stream: every new Parquet file is read once.
+
+    ``file_name`` is a pattern for files, and for folders whose files are all
+    read whatever their names. A trigger takes at most
+    ``max_files_per_trigger`` files, so a backlog arrives in several batches.
+    """
+    return (spark.readStream.schema(schemas.API_RESPONSES)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{landing_dir.rstrip('/')}/{file_name}"))

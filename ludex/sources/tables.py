@@ -24,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan one written version of table ``name``."""
-    return conform(spark.read.parquet(path), name)
+    """Scan one written version of table ``name``, which may hold no file."""
+    return conform(spark.read.schema(schemas.TABLES[name]).parquet(path), name)
 
 
 def write_version(df: DataFrame, path: str, partition_by=None) -> str:

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ludex import fs, session
+from ludex import fs, schemas, session
 from ludex.functions.parsing import utc_day, utc_hour_start
 from ludex.operators import normalize
 from ludex.plans.common import tables
@@ -22,7 +22,7 @@ SNAPSHOT_COLUMNS = ("app_id", "ccu", "collected_at")
 
 def start_ccu_snapshot_stream(spark: SparkSession, landing_dir: str, games: DataFrame,
                               sink: str, checkpoint: str, trigger_once: bool = True,
-                              file_name: str = "api_responses.parquet"):
+                              file_name: str = "api_responses*"):
     """Start the snapshot stream: readings of stored games appended to ``sink``.
 
     The Parquet sink is partitioned by UTC collection day and commits each
@@ -42,8 +42,8 @@ def start_ccu_snapshot_stream(spark: SparkSession, landing_dir: str, games: Data
 
 def read_snapshot_sink(spark: SparkSession, sink: str) -> DataFrame:
     if not fs.path_exists(spark, sink):
-        return spark.createDataFrame([], "app_id bigint, ccu int, collected_at timestamp")
-    return spark.read.parquet(sink).select(*SNAPSHOT_COLUMNS)
+        return spark.createDataFrame([], schemas.CCU_SNAPSHOTS)
+    return spark.read.schema(schemas.CCU_SNAPSHOTS).parquet(sink).select(*SNAPSHOT_COLUMNS)
 
 
 def stream_ccu_snapshots(spark: SparkSession, data_dir: str, sink: str | None = None,
@@ -100,7 +100,7 @@ def _write_partials(spark: SparkSession, sink: str):
 
 def start_hourly_peak_stream(spark: SparkSession, landing_dir: str, sink: str,
                              checkpoint: str, trigger_once: bool = True,
-                             file_name: str = "api_responses.parquet"):
+                             file_name: str = "api_responses*"):
     responses = stream_responses(spark, landing_dir, file_name)
     readings = normalize.parse_ccu_batch(responses)
     writer = (readings.writeStream.foreachBatch(_write_partials(spark, sink))

@@ -70,7 +70,7 @@ def _apply(spark: SparkSession, data_dir: str, state_dir: str, cfg: ScoringConfi
 def start_refresh_stream(spark: SparkSession, data_dir: str, landing_dir: str,
                          state_dir: str, checkpoint: str, trigger_once: bool = True,
                          cfg: ScoringConfig = DEFAULT_SCORING,
-                         file_name: str = "api_responses.parquet"):
+                         file_name: str = "api_responses*"):
     responses = stream_responses(spark, landing_dir, file_name)
     writer = (responses.writeStream.foreachBatch(_apply(spark, data_dir, state_dir, cfg))
               .option("checkpointLocation", checkpoint))
