@@ -31,7 +31,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 
 #: Encoded words a worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 
 #: Longer pieces are merged one by one from a heap, which stays near linear.
 _LONG = 256

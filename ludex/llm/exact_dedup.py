@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ludex.llm.text import SPACE_RUN, text_or_empty
+from ludex.plans.common import write_frame
 
 
 def normalised(text_col: str = "text") -> Column:
@@ -54,10 +55,21 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
-    """One whole row per distinct text, with all columns of ``docs``."""
-    return (docs.select(normalised(text_col).alias("text"),
-                        _preference(id_col, text_col).alias("order"),
-                        F.struct("*").alias("row"))
-            .groupBy(content_hash(F.col("text")).alias("hash"), "text")
-            .agg(F.min_by("row", "order").alias("row"))
-            .select("row.*"))
+    """One whole row per distinct text, with all columns of ``docs``.
+
+    An id that stands for several texts keeps each of them once. The ids to drop are written first: Spark broadcasts that table while it is
+    small, so that the texts are not shuffled a second time.
+    """
+    spark = docs.sparkSession
+    ids = copy_groups(docs, id_col, text_col, content_hash).groupBy(F.col(id_col).alias("id")).agg(
+        F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where(
+        "NOT kept OR rows > 1").sortWithinPartitions("id")
+    ids = write_frame(spark, ids, "copied_documents")[0]
+    same = docs[id_col].eqNullSafe(ids["id"])
+    single = docs.join(ids, same, "left_anti")
+    repeated = ids.where("kept")
+    if repeated.isEmpty():
+        return single
+    # Rows that repeat an id: one per text that stays.
+    again = docs.join(repeated, docs[id_col].eqNullSafe(repeated["id"]), "left_semi")
+    return single.unionByName(again.dropDuplicates([id_col, text_col]))

@@ -17,7 +17,7 @@ link is lost: each pair that shares a lane ends up connected or compared.
 
 Words are separated by ASCII white space and A to Z are lower-cased. A text
 with fewer words than a shingle is one shingle. A text without words has none
-and is linked with nothing. A null id is treated as a value of its own.
+and is linked with nothing. A document without an id can only join its equals.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from ludex.plans.common import write_frame
 from ludex.session import checkpoint_dir
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -127,34 +128,52 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _profile(words: int, similarity: Similarity) -> Callable:
-    longs = T.ArrayType(T.LongType())
+_LONGS = T.ArrayType(T.LongType())
 
+
+def _profile(words: int) -> Callable:
     @F.pandas_udf(T.StructType([
         T.StructField("size", T.LongType()), T.StructField("set_a", T.LongType()),
-        T.StructField("set_b", T.LongType()), T.StructField("sketch", longs),
-        T.StructField("lanes", longs)]))
+        T.StructField("set_b", T.LongType()), T.StructField("sketch", _LONGS)]))
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text, words)
             whole = [int(_signed(_mix(found * _SEEDS[500 + k]).sum(keepdims=True))[0])
                      for k in range(2)]
-            lanes = similarity.lanes(found) if len(found) else found
-            rows.append((len(found), *whole, _sketch(found), _signed(lanes)))
-        return pd.DataFrame(rows, columns=["size", "set_a", "set_b", "sketch", "lanes"])
+            rows.append((len(found), *whole, _sketch(found)))
+        return pd.DataFrame(rows, columns=["size", "set_a", "set_b", "sketch"])
 
     return profile
 
 
+def _lanes(words: int, similarity: Similarity) -> Callable:
+    @F.pandas_udf(_LONGS)
+    def lanes(texts: pd.Series) -> pd.Series:
+        return pd.Series([_signed(similarity.lanes(found)) if len(found := shingles(
+            text, words)) else [] for text in texts], dtype=object)
+
+    return lanes
+
+
 def _hashes(words: int) -> Callable:
-    @F.pandas_udf(T.ArrayType(T.LongType()))
+    @F.pandas_udf(_LONGS)
     def hashes(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(shingles(text, words)) for text in texts], dtype=object)
 
     return hashes
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    """The distinct ids of ``rows`` as a written table.
+
+    Spark knows such a table's size: it broadcasts a small one and spares the
+    texts joined with it a shuffle, and shuffles both sides of a large one.
+    """
+    ids = rows.select("id").distinct().sortWithinPartitions("id")
+    return write_frame(rows.sparkSession, ids, "document_ids")[0]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest reachable id of every id in ``edges`` (``a, b``): ``id, component``.
 
@@ -222,9 +241,9 @@ class _Linker:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose shingle sets are similar enough."""
         pairs = pairs.checkpoint()
-        members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = self.docs.join(members, "id", "left_semi").dropDuplicates(["id"])
-        sets = texts.select("id", _hashes(self.words)("text").alias("set"))
+        members = _ids(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        sets = self.docs.join(members, "id", "left_semi").select(
+            "id", _hashes(self.words)("text").alias("set")).dropDuplicates(["id"])
         a, b = (sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}"))
                 for side in "ab")
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -242,15 +261,18 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
     checkpoint_dir(docs.sparkSession)
     similarity = Similarity(percent)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = docs.select("id", _profile(words, similarity)("text").alias("p")).select(
+    profiles = docs.select("id", _profile(words)("text").alias("p")).select(
         "id", "p.*").checkpoint()
     same = ["set_a", "set_b", "size"]
     firsts = profiles.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    nodes = profiles.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    copies = _ids(profiles.join(firsts, same).where("id != first"))
+    nodes = profiles.where("size > 0 AND id IS NOT NULL").join(copies, "id", "left_anti")
+    # Lanes are as large as the texts: they go straight into the join, unstored.
+    lanes = docs.where("id IS NOT NULL").join(copies, "id", "left_anti").select(
+        "id", F.explode(_lanes(words, similarity)("text")).alias("lane"))
 
     lane = Window.partitionBy("lane")
-    shared = (nodes.select("id", F.explode("lanes").alias("lane"))
-              .withColumns({"low": F.min("id").over(lane), "high": F.max("id").over(lane)})
+    shared = (lanes.withColumns({"low": F.min("id").over(lane), "high": F.max("id").over(lane)})
               .where("low < high").select("lane", "id").checkpoint())
     linker = _Linker(docs, nodes, words, similarity)
 
@@ -272,6 +294,6 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
 def drop_near_copies(docs: DataFrame, percent: int = 80, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that are linked to a document with a smaller id."""
-    surplus = link_documents(docs, percent, words, id_col, text_col).where(
-        F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(surplus, id_col, "left_anti").select(docs.columns)
+    surplus = _ids(link_documents(docs, percent, words, id_col, text_col).where(
+        F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")))
+    return docs.join(surplus, docs[id_col] == surplus["id"], "left_anti")

@@ -114,3 +114,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                   "left")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+
+
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, length(coalesce(text, '')) AS chars,
+         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', '', 'g')) AS text_sha256
+  FROM documents)
+SELECT doc_id, first(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = first(doc_id) OVER same AS kept, text_sha256
+FROM texts
+WINDOW same AS (PARTITION BY text_sha256 ORDER BY chars DESC, doc_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F, types as T
 from ludex.llm.text import UNICODE_SPACE, values_of_words
 
 #: Counted words a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 _SAFE_PLACE = f"(?<=[^{UNICODE_SPACE}])[{UNICODE_SPACE}]"
 
