@@ -37,7 +37,7 @@ _SEEDS = np.random.default_rng(20_011).integers(0, 2**64, 1024, np.uint64) | np.
 #: Random values of bytes, with A to Z sharing those of a to z.
 _BYTE = np.where(np.isin(np.arange(256), np.arange(65, 91)), _SEEDS[np.arange(256) + 32],
                  _SEEDS[:256])
-_BASE, _SKETCH_BITS = _SEEDS[300], 512
+_BASE, _SKETCH_BITS = _SEEDS[300], 2048
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -120,7 +120,8 @@ class Similarity:
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
-    flips = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=_SKETCH_BITS)
+    places = (hashes % np.uint64(_SKETCH_BITS)).astype(np.int64)
+    flips = np.bincount(places, minlength=_SKETCH_BITS)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
