@@ -23,6 +23,8 @@ UNKNOWN = "und"
 
 _CODE_POINTS = 0x110000
 _BITS = 21
+#: N-grams bound at a time, so that varied texts take no more memory.
+_GRAMS_AT_ONCE = 2048
 #: Sums of unit vectors are kept as whole numbers of this part, so that the
 #: order in which texts are added never shows.
 _UNIT = 1 << 16
@@ -33,9 +35,13 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(_CODE_POINTS)), bool, _CODE_POINTS)
 
 
+@lru_cache(maxsize=4096)
+def _letter_vector(letter: int, size: int) -> np.ndarray:
+    return np.random.default_rng(letter).integers(0, 2, size, np.int8) * 2 - 1
+
+
 def _letter_vectors(letters: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.random.default_rng(int(c)).integers(0, 2, size, np.int8) * 2 - 1
-                     for c in letters]).astype(np.int8)
+    return np.stack([_letter_vector(int(c), size) for c in letters])
 
 
 def ngram_counts(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,22 +59,30 @@ def ngram_counts(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams, return_counts=True)
 
 
-def profiles(texts: Iterable[str | None], size: int, n: int) -> np.ndarray:
-    """One unit vector per text; all zeros for texts without letters."""
-    counted = [ngram_counts(text, n) for text in texts]
-    grams, where = np.unique(np.concatenate([g for g, _ in counted]), return_inverse=True)
-    if not len(grams):
-        return np.zeros((len(counted), size), np.float32)
+def _bound(grams: np.ndarray, size: int, n: int) -> np.ndarray:
+    """The vector of every n-gram: its letters' vectors, permuted by place and multiplied."""
     letters = [grams >> _BITS * (n - 1 - k) & (1 << _BITS) - 1 for k in range(n)]
     alphabet, place = np.unique(np.stack(letters), return_inverse=True)
     vectors = _letter_vectors(alphabet, size)
     bound = np.ones((len(grams), size), np.int8)
     for k, of_place in enumerate(place.reshape(n, -1)):
         bound *= np.roll(vectors, n - 1 - k, axis=1)[of_place]
+    return bound.astype(np.float32)
+
+
+def profiles(texts: Iterable[str | None], size: int, n: int) -> np.ndarray:
+    """One unit vector per text; all zeros for texts without letters."""
+    counted = [ngram_counts(text, n) for text in texts]
+    grams, where = np.unique(np.concatenate([g for g, _ in counted]), return_inverse=True)
+    if not len(grams):
+        return np.zeros((len(counted), size), np.float32)
     counts = np.zeros((len(counted), len(grams)), np.float32)
     text_of = np.repeat(np.arange(len(counted)), [len(g) for g, _ in counted])
     counts[text_of, where] = np.concatenate([c for _, c in counted])
-    bundled = counts @ bound.astype(np.float32)
+    bundled = np.zeros((len(counted), size), np.float32)
+    for start in range(0, len(grams), _GRAMS_AT_ONCE):
+        some = slice(start, start + _GRAMS_AT_ONCE)
+        bundled += counts[:, some] @ _bound(grams[some], size, n)
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
