@@ -15,11 +15,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex.llm import byte_bpe, exact_dedup, language, mixing, near_duplicates
+from ludex.llm.text import small_batches
 from ludex.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language and fill in missing labels."""
+    small_batches(spark)
     identify = language.identifier(language.learn(docs))
     found = docs.withColumn("_language", identify("text")["lang_pred"]).where(
         F.col("_language") != language.UNKNOWN)
@@ -42,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, as packed little-endian 32-bit integers."""
+    small_batches(spark)
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
     return docs.withColumn("ids", byte_bpe.encoder(ranks)("text")).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long")).drop("text")

@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from ludex.llm.text import small_batches
 from ludex.plans.common import write_frame
 from ludex.session import checkpoint_dir
 
@@ -260,6 +261,7 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
     at least ``percent``; ``component_id`` is the smallest id reachable.
     """
     checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     similarity = Similarity(percent)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = docs.select("id", _profile(words)("text").alias("p")).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex.llm import (byte_bpe, chat, exact_dedup, language, mixing, near_duplicates,
                        quality, token_counts, toxicity)
-from ludex.llm.text import let
+from ludex.llm.text import let, small_batches
 from ludex.sources.tables import table_path
 
 _TURN_COLUMNS = ("conv_id", "turn", "role", "text")
@@ -53,6 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a quarter of them is held out of the learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    small_batches(spark)
     docs = _table(spark, data_dir, "documents")
     identify = language.identifier(language.learn(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), identify("text").alias("found")
@@ -67,6 +68,7 @@ def _tokenizer_file(name: str, folder: str | None) -> bytes:
 def encoded_documents(spark: SparkSession, data_dir: str,
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to BPE ids, decode them, and fingerprint both."""
+    small_batches(spark)
     ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = _table(spark, data_dir, "documents").select(
         "doc_id", byte_bpe.encoder(ranks)("text").alias("ids"))
@@ -79,6 +81,7 @@ def encoded_documents(spark: SparkSession, data_dir: str,
 def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512,
                           tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    small_batches(spark)
     count = token_counts.counter(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode())
     return _table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -87,6 +90,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512,
 
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
     """Toxicity of every document, from a chain that first judges its quality."""
+    small_batches(spark)
     docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
     labelled = docs.select("doc_id", "text").join(labels.select(
         "doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), "doc_id")

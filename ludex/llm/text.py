@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 #: ASCII white space: everything else belongs to a word.
 SPACES = " \t\n\v\f\r"
@@ -20,6 +20,17 @@ UNICODE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 SPACED_WORD = f"[{UNICODE_SPACE}]*[^{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+"
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python at most ``rows`` documents at a time in this session.
+
+    Spark's default of 10,000 suits short rows; with whole documents a batch and
+    what Python makes of it would fill a worker's memory. A smaller setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often it is used."""
     return F.transform(F.array(value), body)[0]

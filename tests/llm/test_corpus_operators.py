@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.llm.text import small_batches
 from ludex.llm import (archives, byte_bpe, chat, exact_dedup, language, mixing, near_duplicates,
                        quality, queries, token_counts, toxicity)
 
@@ -250,3 +251,15 @@ def test_copies_of_stored_documents_equal_sql(spark, sf_dir):
         "documents", f"'{sf_dir}/documents.parquet'")).fetchall()
     assert sorted(map(tuple, queries.exact_copies(spark, sf_dir).collect())) == sorted(expected)
     assert hashlib.sha256(b"").hexdigest() != expected[0][-1]
+
+
+def test_small_batches_keep_a_smaller_setting(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for given, kept in (("10000", "1000"), ("0", "1000"), ("50", "50")):
+            spark.conf.set(key, given)
+            small_batches(spark)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.set(key, before)
