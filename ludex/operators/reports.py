@@ -269,6 +269,16 @@ def filter_ranking(ranked: DataFrame, flt: config.RankingFilter) -> DataFrame:
     return ranked.filter(cond)
 
 
+def stored_ranking_page(scores: DataFrame, tags: DataFrame,
+                        flt: config.RankingFilter) -> DataFrame:
+    """A page of the stored ranking; without a tag filter, only the page's tags are read."""
+    if flt.tags or flt.n is None:
+        return ranking_page(ranking_with_tags(scores, tags), flt)
+    page = ranking_page(scores.withColumn("tags", F.lit("")), flt).drop("tags")
+    shown = tags.join(page.select("app_id"), "app_id", "left_semi")
+    return ranking_with_tags(page, shown).select(*PAGE_COLUMNS)
+
+
 def ranking_page(ranked: DataFrame, flt: config.RankingFilter) -> DataFrame:
     """First ``n`` matches by rank (all if ``n`` is None) with the match count."""
     kept = filter_ranking(ranked, flt)

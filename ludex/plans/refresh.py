@@ -8,6 +8,8 @@ get the new readings appended.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ludex import schemas, session
@@ -18,6 +20,7 @@ from ludex.operators import scoring as S
 from ludex.plans.common import as_of_column, tables
 from ludex.plans.scoring import merge_scores
 from ludex.session import checkpoint_dir
+from ludex.sources.commits import read_commits, write_commit
 from ludex.sources.payloads import read_responses
 from ludex.sources.tables import conform, read_path, write_version
 
@@ -67,12 +70,59 @@ def summary(spark: SparkSession, before: dict, after: dict, out_dir: str) -> Dat
         rows, "table_name string, rows_before bigint, rows_after bigint, version string")
 
 
-def refresh_market(spark: SparkSession, data_dir: str, as_of=None,
-                   cfg: ScoringConfig = DEFAULT_SCORING) -> DataFrame:
-    """Apply the landed batch to all tables; one summary row per table."""
+def committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Committed batch ids and the attempt folder each one committed."""
+    return read_commits(spark, f"{state_dir}/_commits")
+
+
+def current_state(spark: SparkSession, data_dir: str, state_dir: str,
+                  before: int | None = None) -> dict[str, DataFrame]:
+    """Tables after the last committed batch (before ``before`` if given)."""
     state = dict(zip(STATE_TABLES, tables(spark, data_dir, *STATE_TABLES)))
-    responses = read_responses(spark, data_dir)
+    done = {b: a for b, a in committed_batches(spark, state_dir).items()
+            if before is None or b < before}
+    snapshots = state["ccu_snapshots"]
+    if done:
+        # One scan over every committed batch's appended readings.
+        appended = (spark.read.schema(schemas.CCU_SNAPSHOTS)
+                    .option("recursiveFileLookup", "true")
+                    .parquet(*[f"{done[b]}/ccu_snapshots_appended" for b in sorted(done)]))
+        snapshots = snapshots.unionByName(conform(appended, "ccu_snapshots"))
+    if done:
+        last = done[max(done)]
+        for name in STATE_TABLES:
+            if name != "ccu_snapshots":
+                state[name] = read_path(spark, f"{last}/{name}", name)
+    state["ccu_snapshots"] = snapshots
+    return state
+
+
+def commit_batch(spark: SparkSession, data_dir: str, state_dir: str, batch_id: int,
+                 responses: DataFrame, as_of: Column,
+                 cfg: ScoringConfig = DEFAULT_SCORING) -> tuple[dict, dict, str]:
+    """Apply ``responses`` to the tables as earlier batches left them, and commit.
+
+    Returns the tables before and after, and the folder of the new versions.
+    """
+    before = current_state(spark, data_dir, state_dir, before=batch_id)
+    attempt = f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+    after = apply_batch(before, responses, as_of, attempt, cfg)
+    write_commit(spark, f"{state_dir}/_commits", batch_id, attempt)
+    return before, after, attempt
+
+
+def refresh_market(spark: SparkSession, data_dir: str, as_of=None,
+                   cfg: ScoringConfig = DEFAULT_SCORING, state_dir: str | None = None,
+                   landing_dir: str | None = None) -> DataFrame:
+    """Apply the landed batch to all tables; one summary row per table.
+
+    With the same ``state_dir`` each refresh builds on the one before, and
+    ``current_state`` reads the tables as they stand; snapshots are only ever
+    appended. ``landing_dir`` names the batch's folder if it is not ``data_dir``.
+    """
+    responses = read_responses(spark, landing_dir or data_dir)
     as_of_col = as_of_column(as_of, responses, "fetched_at")
-    out_dir = session.new_run_dir(spark, "market_refresh")
-    after = apply_batch(state, responses, as_of_col, out_dir, cfg)
-    return summary(spark, state, after, out_dir)
+    state_dir = state_dir or session.new_run_dir(spark, "market_refresh")
+    batch_id = max(committed_batches(spark, state_dir), default=-1) + 1
+    return summary(spark, *commit_batch(
+        spark, data_dir, state_dir, batch_id, responses, as_of_col, cfg))

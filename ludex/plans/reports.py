@@ -142,7 +142,8 @@ def ranking_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_page(spark: SparkSession, data_dir: str,
                  flt: RankingFilter = DEFAULT_RANKING) -> DataFrame:
     """The filtered first page of the stored ranking with the match count."""
-    return R.ranking_page(ranking_with_tags(spark, data_dir), flt)
+    scores, tags = tables(spark, data_dir, "opportunity_scores", "game_tags")
+    return R.stored_ranking_page(scores, tags, flt)
 
 
 def format_ranking(spark: SparkSession, data_dir: str,

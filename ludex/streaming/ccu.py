@@ -15,6 +15,7 @@ from ludex import fs, schemas, session
 from ludex.functions.parsing import utc_day, utc_hour_start
 from ludex.operators import normalize
 from ludex.plans.common import tables
+from ludex.sources.commits import read_commits
 from ludex.sources.payloads import stream_responses
 
 SNAPSHOT_COLUMNS = ("app_id", "ccu", "collected_at")
@@ -63,15 +64,6 @@ def stream_ccu_snapshots(spark: SparkSession, data_dir: str, sink: str | None =
 PEAK_COLUMNS = ("app_id", "window_start", "readings", "max_ccu", "min_ccu")
 
 
-def read_commits(spark: SparkSession, commits: str) -> dict[int, str]:
-    """Committed micro-batches and the folder each one committed, read in one
-    scan of the marker folder (``batch_id=N`` partitions of one-row files)."""
-    if not fs.list_dirs(spark, commits):
-        return {}
-    markers = spark.read.schema("attempt string, batch_id bigint").parquet(commits)
-    return {int(r.batch_id): r.attempt for r in markers.collect()}
-
-
 def _committed_partials(spark: SparkSession, sink: str) -> dict[int, str]:
     return read_commits(spark, f"{sink}/_commits")
 

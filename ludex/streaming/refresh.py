@@ -4,66 +4,30 @@ Each micro-batch is applied with ``ludex.plans.refresh.apply_batch`` to the
 tables as the last committed batch left them, and written below
 ``state_dir/batch=N``. A batch counts once its marker exists under
 ``state_dir/_commits``; on a replay the uncommitted attempt is ignored and
-rewritten in a fresh folder, and a committed batch is skipped. Restarting resumes from the stream's
-checkpoint and the last committed batch.
+rewritten in a fresh folder, and a committed batch is skipped. Restarting
+resumes from the stream's checkpoint and the last committed batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ludex import schemas, session
+from ludex import session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
-from ludex.plans.common import tables
-from ludex.plans.refresh import STATE_TABLES, apply_batch
-from ludex.streaming.ccu import read_commits
+from ludex.plans.refresh import commit_batch, committed_batches, current_state
 from ludex.sources.payloads import stream_responses
-from ludex.sources.tables import conform, read_path
-
-
-def _committed(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Committed batch ids and the attempt folder each one committed."""
-    return read_commits(spark, f"{state_dir}/_commits")
-
-
-def current_state(spark: SparkSession, data_dir: str, state_dir: str,
-                  before: int | None = None) -> dict[str, DataFrame]:
-    """Tables after the last committed batch (before ``before`` if given)."""
-    state = dict(zip(STATE_TABLES, tables(spark, data_dir, *STATE_TABLES)))
-    done = {b: a for b, a in _committed(spark, state_dir).items()
-            if before is None or b < before}
-    snapshots = state["ccu_snapshots"]
-    if done:
-        # One scan over every committed batch's appended readings.
-        appended = (spark.read.schema(schemas.CCU_SNAPSHOTS)
-                    .option("recursiveFileLookup", "true")
-                    .parquet(*[f"{done[b]}/ccu_snapshots_appended" for b in sorted(done)]))
-        snapshots = snapshots.unionByName(conform(appended, "ccu_snapshots"))
-    if done:
-        last = done[max(done)]
-        for name in STATE_TABLES:
-            if name != "ccu_snapshots":
-                state[name] = read_path(spark, f"{last}/{name}", name)
-    state["ccu_snapshots"] = snapshots
-    return state
 
 
 def _apply(spark: SparkSession, data_dir: str, state_dir: str, cfg: ScoringConfig):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(spark, state_dir) or batch.isEmpty():
+        if batch_id in committed_batches(spark, state_dir) or batch.isEmpty():
             return
-        state = current_state(spark, data_dir, state_dir, before=batch_id)
         responses = batch.persist()
         try:
             as_of = F.lit(responses.agg(F.max("fetched_at")).first()[0]).cast("timestamp")
-            attempt = f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
-            apply_batch(state, responses, as_of, attempt, cfg)
+            commit_batch(spark, data_dir, state_dir, batch_id, responses, as_of, cfg)
         finally:
             responses.unpersist()
-        spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
-            f"{state_dir}/_commits/batch_id={batch_id}")
     return run
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ludex import schemas
 from ludex.operators import ingest
 from ludex.plans.common import as_of_column, tables
-from ludex.plans.refresh import STATE_TABLES, apply_batch
+from ludex.plans.refresh import STATE_TABLES, apply_batch, current_state, refresh_market
 from ludex.sources.payloads import read_responses
 from tests.conftest import data_root
 
@@ -65,3 +65,23 @@ def test_shared_stats_decoding_matches_standalone_loads(spark):
          ingest.refresh_tags(tags, games, responses, rows=rows)),
     ]:
         assert alone.exceptAll(shared).count() == 0 and shared.exceptAll(alone).count() == 0
+
+
+def test_a_refresh_builds_on_the_last_one(spark, tmp_path):
+    d = f"{data_root()}/odd"
+    responses = read_responses(spark, d)
+    halves = []
+    for half in range(2):
+        halves.append(str(tmp_path / f"landed{half}"))
+        part = F.pmod(F.xxhash64("app_id", "feed"), F.lit(2)) == half
+        responses.where(part).write.parquet(f"{halves[-1]}/api_responses.parquet")
+    expected = dict(zip(STATE_TABLES, tables(spark, d, *STATE_TABLES)))
+    for half, landed in enumerate(halves):
+        refresh_market(spark, d, state_dir=str(tmp_path / "state"), landing_dir=landed)
+        batch = read_responses(spark, landed)
+        expected = apply_batch(expected, batch, as_of_column(None, batch, "fetched_at"),
+                               str(tmp_path / f"expected{half}"))
+    now = current_state(spark, d, str(tmp_path / "state"))
+    for name in STATE_TABLES:
+        assert now[name].exceptAll(expected[name]).isEmpty(), name
+        assert expected[name].exceptAll(now[name]).isEmpty(), name

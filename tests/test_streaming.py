@@ -98,7 +98,7 @@ def test_refresh_stream_applies_each_batch_once(spark, tmp_path):
     _land_second(con, view, cut, landing)
     run()
     run()
-    done = refresh._committed(spark, state)
+    done = refresh.committed_batches(spark, state)
     assert sorted(done) == [0, 1]
     final = refresh.current_state(spark, src, state)
     scores = final["opportunity_scores"]
