@@ -4,9 +4,13 @@ Every document is measured once. Documents that fail the fixed base rules are
 out. For the rest, a mergeable quantile sketch per language and source
 describes each measure, and a document stays if all of its measures lie below
 a fence above its group's median: ``fence`` times the distance between the
-quartiles, but at least the measure's ``margin``. Groups under ``least_rows``
-documents use the merged sketches of their language, and languages under that
-the merged sketches of all.
+quartiles, but at least the measure's ``margin``. Where the quartiles coincide,
+as for symbols that most texts lack, the distance from the median to a higher
+quantile takes their place. Groups under ``least_rows`` documents use the merged sketches
+of their language, and languages under that the merged sketches of all.
+
+Symbols are counted per word that holds a letter or digit, so that symbols
+standing alone between words do not dilute their own share.
 
 A null text has no words and fails the base rules; null languages and sources
 form groups of their own. An empty table gives an empty result.
@@ -20,9 +24,13 @@ from ludex.llm.text import SPACES, let, text_or_empty, words
 from ludex.session import checkpoint_dir
 
 #: Measures and the least distance from the median that counts as an outlier.
-MARGINS = {"symbols_per_word": 0.5, "mark_share": 0.15, "capital_share": 0.4,
+MARGINS = {"symbols_per_word": 0.1, "mark_share": 0.15, "capital_share": 0.4,
            "repeated_line_share": 0.3, "word_length": 6.0}
 
+#: Shows the spread where the quartiles coincide. What lies above it may all be
+#: spoiled without widening the fence.
+_UPPER = 0.85
+
 _WINDOW = 5
 
 
@@ -65,7 +73,9 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return F.length(F.regexp_replace("text", pattern, "")).cast("long")
 
     def counts(tokens: Column) -> Column:
+        spoken = F.filter(tokens, lambda w: w.rlike(r"[\p{L}\p{N}]"))
         return F.struct(F.size(tokens).cast("long").alias("n_words"),
+                        F.size(spoken).cast("long").alias("n_spoken_words"),
                         _repeated_words(tokens).cast("long").alias("n_repeat_words"))
 
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
@@ -82,7 +92,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     removed(r"\P{Lu}+").alias("n_capitals"))
             .select("id", "lang", "source", "w.*", "l.*", "word_chars", "n_symbols",
                     "n_marks", "n_capitals")
-            .withColumns({"symbols_per_word": share("n_symbols", "n_words"),
+            .withColumns({"symbols_per_word": F.col("n_symbols") / F.greatest("n_spoken_words", F.lit(1)),
                           "mark_share": share("n_marks", "word_chars"),
                           "capital_share": share("n_capitals", "word_chars"),
                           "repeated_line_share": share("n_dup_lines", "n_lines"),
@@ -117,9 +127,10 @@ def cutoffs(measured: DataFrame, fence: float, least_rows: int) -> DataFrame:
               .join(F.broadcast(whole)).select("lang", "source", enough.alias("s")))
 
     def limit(m: str) -> Column:
-        low, mid, high = (F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.lit(q))
-                          for q in (0.25, 0.5, 0.75))
-        return mid + F.greatest(fence * (high - low), F.lit(MARGINS[m]))
+        low, mid, high, upper = (F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.lit(q))
+                                 for q in (0.25, 0.5, 0.75, _UPPER))
+        spread = F.when(high > low, high - low).otherwise(upper - mid)
+        return mid + F.greatest(fence * spread, F.lit(MARGINS[m]))
 
     return levels.select("lang", "source", *[limit(m).alias(f"max_{m}") for m in names])
 

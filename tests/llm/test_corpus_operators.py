@@ -263,3 +263,13 @@ def test_small_batches_keep_a_smaller_setting(spark):
             assert spark.conf.get(key) == kept
     finally:
         spark.conf.set(key, before)
+def test_symbol_cutoff_follows_the_spread_of_few_texts(spark):
+    plain = [prose(i, 40) for i in range(80)]
+    some = [prose(i, 40) + " C# F# a&b x*y $5 #1" for i in range(80, 100)]
+    # Texts spoiled for the test: a bar between all words.
+    spoiled = [" | ".join(prose(i, 40).split()) for i in range(100, 105)]
+    for texts, kept in ((plain + some + spoiled, 100), (plain + spoiled, 80)):
+        found = quality.judge(documents(spark, texts), least_rows=20).collect()
+        assert {r.doc_id for r in found if r.kept} == set(range(kept))
+
+
