@@ -6,8 +6,8 @@ together, and so on up a tree with a fixed number of children per node, to one
 root per archive. Two replicas with equal roots are equal. Where roots differ
 only the branches that differ are followed, down to the damaged records.
 
-Null urls and pages count as empty. Records with equal positions are compared
-as a sorted list. Without records there are no trees and no findings.
+Null urls and pages count as empty. Records of one id share a position and are
+compared as a sorted list. Without records there are no trees and no findings.
 """
 
 from __future__ import annotations
@@ -41,7 +41,21 @@ def record_hashes(records: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     hashed = records.select("archive", "record_id", F.octet_length("record").cast("long").alias(
         "length"), F.sha2("record", 256).alias("hash"))
-    return hashed.withColumn("position", F.sum("length").over(in_order) - F.col("length"))
+    same_id = Window.partitionBy("archive", "record_id")
+    return hashed.withColumn("position", F.sum("length").over(in_order) - F.col("length")
+                             ).withColumn("position", F.min("position").over(same_id))
+
+
+def _placed(replica: DataFrame, original: DataFrame) -> DataFrame:
+    """``replica`` with the positions that ``original`` has for the same records.
+
+    Records that ``original`` lacks keep their own positions.
+    """
+    index = original.groupBy("archive", F.col("record_id").alias("_id")).agg(
+        F.min("position").alias("_position")).withColumnRenamed("archive", "_archive")
+    return replica.join(index, (F.col("archive") == F.col("_archive"))
+                        & F.col("record_id").eqNullSafe(F.col("_id")), "left").withColumn(
+        "position", F.coalesce("_position", "position")).select(replica.columns)
 
 
 class FixityTree:
@@ -66,11 +80,12 @@ def find_damage(original: DataFrame, replica: DataFrame, range_bytes: int = 1 <<
     """Records that differ between two replicas, given their ``record_hashes``.
 
     ``state`` is ``changed``, ``missing`` (from the replica) or ``unexpected``.
-    Positions are those of the archive's index, so a record that changed its
-    length does not move the ones after it.
+    Positions are those of the original's index, so a record that is missing,
+    added or of another length does not move the ones after it.
     """
     checkpoint_dir(original.sparkSession)
-    original, replica = original.checkpoint(), replica.checkpoint()
+    original = original.checkpoint()
+    replica = _placed(replica, original).checkpoint()
     ends = [side.agg(F.max("position")).first()[0] or 0 for side in (original, replica)]
     levels = 1 + math.ceil(math.log(max(ends) // range_bytes + 1, children))
     ours, theirs = (FixityTree(side, levels, range_bytes, children)
@@ -85,12 +100,23 @@ def find_damage(original: DataFrame, replica: DataFrame, range_bytes: int = 1 <<
         a, b = sides
         suspects = (a.join(b.withColumnRenamed("hash", "other"), ["archive", "node"], "full")
                     .where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", "node"))
-    a, b = (tree.records.join(suspects, ["archive", "node"], "left_semi").drop("node")
-            for tree in (ours, theirs))
+    a, b = (tree.records.join(suspects, ["archive", "node"], "left_semi").withColumn(
+        "surplus", F.lit(sign)) for tree, sign in ((ours, 1), (theirs, -1)))
     keys = ["archive", "position", "record_id"]
-    b = b.select(*keys, F.col("hash").alias("found_hash"), F.col("length").alias("found_length"))
-    state = F.when(F.col("found_hash").isNull(), "missing").when(
-        F.col("hash").isNull(), "unexpected").otherwise("changed")
-    return a.join(b, keys, "full").where(~F.col("hash").eqNullSafe(F.col("found_hash"))).select(
-        "record_id", "archive", "position", F.coalesce("length", "found_length").alias("length"),
-        state.alias("state"), "hash", "found_hash")
+    # Equal records cancel out, however many share an id; the rest are paired in order.
+    differing = a.unionByName(b).groupBy(*keys, "length", "hash").agg(
+        F.sum("surplus").cast("int").alias("surplus")).where("surplus != 0")
+
+    def only(surplus: Column) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.when(
+            surplus > 0, F.array_repeat(F.struct("hash", "length"), surplus)))))
+
+    pairs = differing.groupBy(*keys).agg(
+        only(F.col("surplus")).alias("ours"), only(-F.col("surplus")).alias("theirs")).select(
+        *keys, F.explode(F.arrays_zip("ours", "theirs")).alias("pair"))
+    mine, found = F.col("pair.ours"), F.col("pair.theirs")
+    state = F.when(found.isNull(), "missing").when(mine.isNull(), "unexpected").otherwise("changed")
+    return pairs.select(
+        "record_id", "archive", "position",
+        F.coalesce(mine["length"], found["length"]).alias("length"), state.alias("state"),
+        mine["hash"].alias("hash"), found["hash"].alias("found_hash"))

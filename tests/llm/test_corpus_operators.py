@@ -230,6 +230,21 @@ def _counts(text):
     return (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"),
             len(lines) - len(set(lines)), len(inside))
 
+def test_damage_does_not_move_later_records(spark):
+    def pages(rows):
+        return archives.record_hashes(spark.createDataFrame(
+            [(0, i, x.encode()) for i, x in rows], "archive int, record_id long, record binary"))
+
+    intact = [(i, prose(i, 20)) for i in range(200)] + [(None, "x"), (300, "a"), (300, "a"), (300, "b")]
+    # Damage made up for the test: cut short, longer, missing and added records.
+    damaged = [(i, {3: x[:-9], 90: x + " more"}.get(i, x)) for i, x in intact if i != 40]
+    damaged[-1:] = [(-5, "added"), (77, "added"), (300, "A"), (400, "added")]
+    found = archives.find_damage(pages(intact), pages(damaged), range_bytes=500, children=3)
+    assert sorted((r.record_id, r.state) for r in found.collect()) == [
+        (-5, "unexpected"), (3, "changed"), (40, "missing"), (77, "unexpected"), (90, "changed"),
+        (300, "changed"), (400, "unexpected")]
+
+
 
 def test_quality_counts_and_adaptive_cutoffs(spark):
     rng = random.Random(6)
