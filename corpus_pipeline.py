@@ -20,12 +20,14 @@ from ludex.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language and fill in missing labels."""
+    """Drop texts without letters and fill in missing labels.
+
+    Without any label to learn from, the labels stay null.
+    """
     small_batches(spark)
     identify = language.identifier(language.learn(docs))
-    found = docs.withColumn("_language", identify("text")["lang_pred"]).where(
-        F.col("_language") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
+    found = F.nullif(identify("text")["lang_pred"], F.lit(language.UNKNOWN))
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

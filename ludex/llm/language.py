@@ -104,7 +104,8 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 units = np.rint(profiles(some["text"], size, n) * _UNIT).astype(np.int64)
                 for lang, rows in some.reset_index(drop=True).groupby("lang").groups.items():
                     sums[lang] = sums.get(lang, 0) + units[rows].sum(axis=0)
-        yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
 
     totals = (chosen.mapInPandas(bundle, "lang string, bundle array<bigint>")
               .select("lang", F.posexplode("bundle").alias("place", "value"))

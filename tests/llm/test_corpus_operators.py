@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ludex.llm import (archives, byte_bpe, chat, exact_dedup, language, mixing, near_duplicates,
                        quality, queries, token_counts, toxicity)
 from ludex.llm.text import small_batches
@@ -159,6 +160,13 @@ def test_languages_of_unseen_texts(spark):
     assert seen.select(nothing("text")["lang_pred"].alias("x")).distinct().collect()[0].x == "und"
 
 
+def test_unlabelled_corpus_keeps_its_texts(spark):
+    docs = documents(spark, [prose(1, 20), None, "", "12 %", "é"], lang=None)
+    left = corpus_pipeline.identify_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.lang) for r in left.collect()} == {(0, None), (4, None)}
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
 
