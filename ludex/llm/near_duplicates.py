@@ -18,6 +18,7 @@ link is lost: each pair that shares a lane ends up connected or compared.
 Words are separated by ASCII white space and A to Z are lower-cased. A text
 with fewer words than a shingle is one shingle. A text without words has none
 and is linked with nothing. A document without an id can only join its equals.
+Where one id stands for several texts, each of them is a document of its own.
 """
 
 from __future__ import annotations
@@ -253,19 +254,27 @@ class _Linker:
             common, F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
-def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with its group: ``id_col, n_shingles, component_id``.
+def _link(docs: DataFrame, percent: int, words: int, id_col: str,
+          text_col: str) -> tuple[DataFrame, Column]:
+    """``id, size, component`` of every document, and what ``id`` is in ``docs``.
 
-    Documents are linked when their shingle sets have a Jaccard similarity of
-    at least ``percent``; ``component_id`` is the smallest id reachable.
+    That is the plain id, or id and text hash if an id has several texts.
     """
     checkpoint_dir(docs.sparkSession)
     small_batches(docs.sparkSession)
     similarity = Similarity(percent)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = docs.select("id", _profile(words)("text").alias("p")).select(
-        "id", "p.*").checkpoint()
+    key, text_hash = docs[id_col], F.xxhash64(docs[text_col])
+    profiles = docs.select(key.alias("id"), text_hash.alias("text_hash"), _profile(words)(
+        docs[text_col]).alias("p")).select("id", "text_hash", "p.*").checkpoint()
+    texts = profiles.where("id IS NOT NULL").groupBy("id").agg(
+        F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    if not texts.where("low != high").isEmpty():
+        def with_text(id_: Column, hash_: Column) -> Column:
+            return F.when(id_.isNotNull(), F.struct(id_.alias("id"), hash_.alias("text_hash")))
+
+        key = with_text(key, text_hash)
+        profiles = profiles.withColumn("id", with_text(F.col("id"), F.col("text_hash")))
+    docs = docs.select(key.alias("id"), docs[text_col].alias("text"))
     same = ["set_a", "set_b", "size"]
     firsts = profiles.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
     copies = _ids(profiles.join(firsts, same).where("id != first"))
@@ -290,13 +299,25 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
 
     return (profiles.select("id", *same).join(firsts, same, "left")
             .join(components(links).withColumnRenamed("id", "first"), "first", "left")
-            .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "first", "id").alias("component_id")))
+            .select("id", "size", F.coalesce("component", "first", "id").alias("component"))), key
+
+
+def link_documents(docs: DataFrame, percent: int = 80, words: int = 5,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document with its group: ``id_col, n_shingles, component_id``.
+
+    Documents are linked when their shingle sets have a Jaccard similarity of
+    at least ``percent``; ``component_id`` is the smallest id reachable.
+    """
+    linked, _ = _link(docs, percent, words, id_col, text_col)
+    plain = "" if linked.schema["id"].dataType == docs.schema[id_col].dataType else ".id"
+    return linked.select(F.col(f"id{plain}").alias(id_col), F.col("size").alias("n_shingles"),
+                         F.col(f"component{plain}").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that are linked to a document with a smaller id."""
-    surplus = _ids(link_documents(docs, percent, words, id_col, text_col).where(
-        F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")))
-    return docs.join(surplus, docs[id_col] == surplus["id"], "left_anti")
+    linked, key = _link(docs, percent, words, id_col, text_col)
+    surplus = _ids(linked.where("id != component"))
+    return docs.join(surplus, key == surplus["id"], "left_anti")

@@ -116,6 +116,17 @@ def test_near_copies_equal_brute_force(spark, percent, words):
     assert {r.doc_id for r in left.collect()} == {i for i, (_, root) in expected.items() if i == root}
 
 
+def test_near_copies_of_one_id_leave_its_other_texts(spark):
+    base, other = prose(1, 60), prose(2, 60)
+    rows = [(1, base), (2, base + " end"), (2, other), (3, other + " end"), (4, prose(3, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.drop_near_copies(docs)
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[2], rows[4]]
+    found = near_duplicates.link_documents(docs)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [
+        (1, 1), (2, 1), (2, 2), (3, 2), (4, 4)]
+
+
 # ---- mixing -----------------------------------------------------------------
 
 def test_mix_meets_its_targets(spark):
