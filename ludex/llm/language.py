@@ -90,12 +90,15 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           size: int = 1024, n: int = 3, most_docs: int = 20_000) -> dict[str, list[float]]:
     """A unit vector per language of the labelled ``docs``.
 
-    Learns from about ``most_docs`` documents, chosen by a hash of the text.
+    Learns from about ``most_docs`` different texts per language, chosen by a
+    hash of the text, and from all texts of languages that have fewer.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, most_docs / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    shares = labelled.groupBy("lang").agg(
+        (most_docs / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("text", "lang")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

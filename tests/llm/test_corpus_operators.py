@@ -171,6 +171,12 @@ def test_languages_of_unseen_texts(spark):
     assert seen.select(nothing("text")["lang_pred"].alias("x")).distinct().collect()[0].x == "und"
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = [(prose(i, 5), "common") for i in range(400)] + [("xyzzy", "rare"), ("qux", "odd")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert list(language.learn(docs, most_docs=4)) == ["common", "odd", "rare"]
+
+
 def test_unlabelled_corpus_keeps_its_texts(spark):
     docs = documents(spark, [prose(1, 20), None, "", "12 %", "é"], lang=None)
     left = corpus_pipeline.identify_language(spark, docs, "")
@@ -241,14 +247,6 @@ def test_damage_is_found_where_it_is(spark):
     assert archives.find_damage(index.limit(0), index.limit(0)).count() == 0
 
 
-def _counts(text):
-    words = re.findall(r"[^\x20\x09-\x0d]+", text or "")
-    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
-    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
-    lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\v\f\r")]
-    return (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"),
-            len(lines) - len(set(lines)), len(inside))
-
 def test_damage_does_not_move_later_records(spark):
     def pages(rows):
         return archives.record_hashes(spark.createDataFrame(
@@ -264,6 +262,14 @@ def test_damage_does_not_move_later_records(spark):
         (300, "changed"), (400, "unexpected")]
 
 
+def _counts(text):
+    words = re.findall(r"[^\x20\x09-\x0d]+", text or "")
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\v\f\r")]
+    return (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"),
+            len(lines) - len(set(lines)), len(inside))
+
 
 def test_quality_counts_and_adaptive_cutoffs(spark):
     rng = random.Random(6)
@@ -277,6 +283,16 @@ def test_quality_counts_and_adaptive_cutoffs(spark):
     assert quality.judge(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_symbol_cutoff_follows_the_spread_of_few_texts(spark):
+    plain = [prose(i, 40) for i in range(80)]
+    some = [prose(i, 40) + " C# F# a&b x*y $5 #1" for i in range(80, 100)]
+    # Texts spoiled for the test: a bar between all words.
+    spoiled = [" | ".join(prose(i, 40).split()) for i in range(100, 105)]
+    for texts, kept in ((plain + some + spoiled, 100), (plain + spoiled, 80)):
+        found = quality.judge(documents(spark, texts), least_rows=20).collect()
+        assert {r.doc_id for r in found if r.kept} == set(range(kept))
+
+
 # ---- stored tables ------------------------------------------------------------
 
 def test_copies_of_stored_documents_equal_sql(spark, sf_dir):
@@ -297,13 +313,3 @@ def test_small_batches_keep_a_smaller_setting(spark):
             assert spark.conf.get(key) == kept
     finally:
         spark.conf.set(key, before)
-def test_symbol_cutoff_follows_the_spread_of_few_texts(spark):
-    plain = [prose(i, 40) for i in range(80)]
-    some = [prose(i, 40) + " C# F# a&b x*y $5 #1" for i in range(80, 100)]
-    # Texts spoiled for the test: a bar between all words.
-    spoiled = [" | ".join(prose(i, 40).split()) for i in range(100, 105)]
-    for texts, kept in ((plain + some + spoiled, 100), (plain + spoiled, 80)):
-        found = quality.judge(documents(spark, texts), least_rows=20).collect()
-        assert {r.doc_id for r in found if r.kept} == set(range(kept))
-
-
