@@ -6,8 +6,9 @@ before it. While training, those come from models that have not seen the
 document (out-of-fold), so that later models learn from probabilities as
 uncertain as the ones they meet later.
 
-The models are fitted on about ``most_docs`` labelled documents, chosen by a
-hash of the text; every document is then scored on its whole text. Documents
+The models are fitted on about ``most_docs`` different labelled texts, chosen by
+a hash of the text; copies with equal labels count once, so that none outweighs
+the rest. Every document is then scored on its whole text. Documents
 with a null label in any category are left out of the training. A null or
 empty text has no words and gets what the models make of that. Without
 labelled documents every probability is 0.
@@ -22,6 +23,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from ludex.session import checkpoint_dir
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -92,9 +95,13 @@ class ToxicityChain:
             steps: int = 150) -> ToxicityChain:
         """Learn from ``docs``, which carry the text and a 0/1 column per category."""
         labelled = docs.select(F.col(self.text_col).alias("text"), *self.categories).na.drop()
-        share = min(1.0, most_docs / max(1, labelled.count()))
-        key = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-        chosen = labelled.where(key < int(share * (1 << 20)))
+        labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
+        texts = labelled.agg(F.approx_count_distinct("text_hash")).first()[0]
+        share = min(1.0, most_docs / max(1, texts))
+        key = F.pmod("text_hash", F.lit(1 << 20))
+        checkpoint_dir(docs.sparkSession)
+        chosen = labelled.where(key < int(share * (1 << 20))).dropDuplicates(
+            ["text_hash", *self.categories]).checkpoint()
         words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+")))
         vocabulary = self.vocabulary = self._telling_words(
             chosen.select(words.alias("word"), *self.categories), most_words, least_docs)

@@ -201,6 +201,16 @@ def test_toxicity_of_unseen_texts(spark):
     assert unseen.select(F.max(empty("text")["toxic"])).first()[0] < 0.01
 
 
+def test_copies_do_not_outweigh_other_toxicity_labels(spark):
+    # Labels made up for the test: one harmless text makes up most of the table.
+    rows = [(prose(i, 30) + " vileword" * (i % 2), i % 2) for i in range(100)]
+    copies = spark.createDataFrame(rows + [(prose(0, 30), 0)] * 2000, "text string, toxic int")
+    once = spark.createDataFrame(rows, "text string, toxic int")
+    a, b = (toxicity.ToxicityChain(("toxic",)).fit(docs) for docs in (copies, once))
+    assert a.vocabulary == b.vocabulary
+    assert a.models[0] == pytest.approx(b.models[0])
+
+
 # ---- tokens -----------------------------------------------------------------
 
 def odd_texts():
