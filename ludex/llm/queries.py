@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex.llm import (byte_bpe, chat, exact_dedup, language, mixing, near_duplicates,
-                       quality, token_counts, toxicity)
+                       periodic_runs, quality, repeated_passages, token_counts, toxicity, whitening)
 from ludex.llm.text import let, small_batches
 from ludex.sources.tables import table_path
 
@@ -120,6 +120,62 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
 
 
+def periodic_texts(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document, its longest one, and the text without them."""
+    small_batches(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.collapse_runs("text").alias("found")).select(
+        "doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    cut = repeated_passages.cut_repeats(_table(spark, data_dir, "documents"), length=400)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("repeats.kept")).alias("n_removed"),
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Embeddings on their leading components, one row per vector and component.
+
+    Entries are first scaled to whole numbers, so that the distance of a vector
+    from the mean is exact; one too large for 64 bits is null.
+    """
+    rows = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding").select(
+        "vec_id", F.transform(F.col("embedding").cast("array<double>"),
+                              lambda c: F.floor(1024 * c) + 100_000).alias("x"))
+    whitened, fit = whitening.whiten(rows, "x", components)
+    whitened = whitened.checkpoint()
+    found = int(whitened.select(F.max(F.size("whitened"))).first()[0] or 0)
+    error = whitening.identity_error(whitened, found)
+    wide = "decimal(38,0)"
+    deviation = F.aggregate(
+        F.zip_with("x", F.array(*[F.lit(s) for s in fit.sums]).cast("array<long>"),
+                   lambda x, s: (fit.n * x - s).cast("decimal(19,0)")),
+        F.lit(0).cast(wide), lambda total, d: (total + d * d).cast(wide))
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances[:found]])
+    return whitened.select("vec_id", deviation.try_cast("long").alias("deviation"),
+                           F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+        "deviation", "whitened",
+        F.get(explained.cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(float(error)).alias("identity_error"))
+
+
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
   SELECT doc_id, length(coalesce(text, '')) AS chars,
