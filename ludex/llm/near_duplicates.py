@@ -6,6 +6,10 @@ differ in elements. Documents are compared within bands of similar set size;
 a band fixes the largest set difference that the threshold allows, and its
 sketches are cut into more lanes than that. By the pigeonhole principle two
 linked documents agree on whole lanes, which are joined by their fingerprints.
+There are more lanes than it takes, so each document leaves out those that most
+others have too: a notice that many texts carry fills a few lanes of each and
+would bring all of them together. Linked documents agree on more lanes than
+either leaves out, and as both rank a lane alike, the rarest one stays.
 A short sketch per document then rules out pairs whose Hamming distance is
 already too large, and the rest is verified on the shingle sets themselves.
 
@@ -40,6 +44,7 @@ _SEEDS = np.random.default_rng(20_011).integers(0, 2**64, 1024, np.uint64) | np.
 _BYTE = np.where(np.isin(np.arange(256), np.arange(65, 91)), _SEEDS[np.arange(256) + 32],
                  _SEEDS[:256])
 _BASE, _SKETCH_BITS = _SEEDS[300], 2048
+_BAND_BITS = np.uint64(7)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -91,6 +96,15 @@ class Similarity:
         """How many elements two linked sets of these sizes together can differ in."""
         return (100 - self.percent) * both_sizes // (100 + self.percent)
 
+    def common_lanes(self, band: int) -> int:
+        """How many of its most common lanes a document leaves out."""
+        return 2 + int(self.most_different(2 * (int(self.edges[band + 1]) - 1))) // 3
+
+    def left_out(self, lane: Column) -> Column:
+        """``common_lanes`` of the band in the last bits of a lane's fingerprint."""
+        counts = F.array(*[F.lit(self.common_lanes(b)) for b in range(len(self.edges) - 1)])
+        return F.get(counts.cast("array<long>"), lane.bitwiseAND(F.lit((1 << int(_BAND_BITS)) - 1)))
+
     def linked(self, common: Column, both_sizes: Column) -> Column:
         return 100 * common >= self.percent * (both_sizes - common)
 
@@ -106,7 +120,7 @@ class Similarity:
         if not differing:
             return np.empty(0, np.uint64)  # only equal sets are linked here
         spare = 1 + differing // 12
-        count = differing + 1 + spare
+        count = differing + 1 + spare + self.common_lanes(band)
         lane = (hashes >> np.uint64(20)) % np.uint64(count)
         order = np.argsort(lane, kind="stable")
         used, starts, sizes = np.unique(lane[order], return_index=True, return_counts=True)
@@ -118,7 +132,8 @@ class Similarity:
         # emptiest, which agree by chance, can be left out.
         least = next(k for k in (2, 1, 0) if (filled < k).sum() <= spare)
         chosen = np.flatnonzero(filled >= least).astype(np.uint64)
-        return _mix(content[chosen] ^ _mix(chosen + np.uint64(band << 40)))
+        lanes = _mix(content[chosen] ^ _mix(chosen + np.uint64(band << 40)))
+        return lanes >> _BAND_BITS << _BAND_BITS | np.uint64(band)
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
@@ -283,9 +298,11 @@ def _link(docs: DataFrame, percent: int, words: int, id_col: str,
     lanes = docs.where("id IS NOT NULL").join(copies, "id", "left_anti").select(
         "id", F.explode(_lanes(words, similarity)("text")).alias("lane"))
 
-    lane = Window.partitionBy("lane")
-    shared = (lanes.withColumns({"low": F.min("id").over(lane), "high": F.max("id").over(lane)})
-              .where("low < high").select("lane", "id").checkpoint())
+    shared = lanes.withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("lane"))).where("docs > 1")
+    band = F.col("lane").bitwiseAND(F.lit((1 << int(_BAND_BITS)) - 1))
+    common_first = Window.partitionBy("id", band).orderBy(F.desc("docs"), "lane")
+    shared = shared.withColumn("place", F.row_number().over(common_first)).where(
+        F.col("place") > similarity.left_out(F.col("lane"))).select("lane", "id").checkpoint()
     linker = _Linker(docs, nodes, words, similarity)
 
     ties = shared.groupBy("id").agg(F.count(F.lit(1)).alias("ties"))
