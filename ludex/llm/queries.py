@@ -92,9 +92,8 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     """Toxicity of every document, from a chain that first judges its quality."""
     small_batches(spark)
     docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
-    labelled = docs.select("doc_id", "text").join(labels.select(
-        "doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), "doc_id")
-    chain = toxicity.ToxicityChain(("junk", "toxic")).fit(labelled)
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = toxicity.ToxicityChain(("junk", "toxic")).fit(docs, labels)
     return docs.select("doc_id", chain.probabilities()("text").alias("p")).select(
         "doc_id", F.col("p.junk").alias("junk_probability"),
         F.col("p.toxic").alias("toxic_probability"),

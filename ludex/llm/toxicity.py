@@ -8,10 +8,12 @@ uncertain as the ones they meet later.
 
 The models are fitted on about ``most_docs`` different labelled texts, chosen by
 a hash of the text; copies with equal labels count once, so that none outweighs
-the rest. Every document is then scored on its whole text. Documents
-with a null label in any category are left out of the training. A null or
-empty text has no words and gets what the models make of that. Without
-labelled documents every probability is 0.
+the rest. Every document is then scored on its whole text, by the ``most_words``
+words whose labels differ most from the average among those of at least
+``least_docs`` of the learned texts; rarer words say too little to be learned.
+Documents with a null text, or a null label in any category, are left out of the
+training. A null or empty text has no words and gets what the models make of
+that. Without labelled documents every probability is 0.
 """
 
 from __future__ import annotations
@@ -90,18 +92,12 @@ class ToxicityChain:
         self.vocabulary: dict[str, int] = {}
         self.models: list[np.ndarray] = []
 
-    def fit(self, docs: DataFrame, most_docs: int = 30_000, folds: int = 3,
-            most_words: int = 2_000, least_docs: int = 5, penalty: float = 0.001,
-            steps: int = 150) -> ToxicityChain:
-        """Learn from ``docs``, which carry the text and a 0/1 column per category."""
-        labelled = docs.select(F.col(self.text_col).alias("text"), *self.categories).na.drop()
-        labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
-        texts = labelled.agg(F.approx_count_distinct("text_hash")).first()[0]
-        share = min(1.0, most_docs / max(1, texts))
+    def fit(self, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+            most_docs: int = 30_000, folds: int = 3, most_words: int = 2_000,
+            least_docs: int = 5, penalty: float = 0.001, steps: int = 150) -> ToxicityChain:
+        """Learn from the ``docs`` whose id has a row of 0/1 categories in ``labels``."""
+        chosen = self._labelled_texts(docs, labels, id_col, most_docs)
         key = F.pmod("text_hash", F.lit(1 << 20))
-        checkpoint_dir(docs.sparkSession)
-        chosen = labelled.where(key < int(share * (1 << 20))).dropDuplicates(
-            ["text_hash", *self.categories]).checkpoint()
         words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+")))
         vocabulary = self.vocabulary = self._telling_words(
             chosen.select(words.alias("word"), *self.categories), most_words, least_docs)
@@ -116,11 +112,11 @@ class ToxicityChain:
         earlier = np.zeros((len(rows), 0))
         self.models = []
         for place, category in enumerate(self.categories):
-            labels = np.array([r[category] for r in rows], float)
+            truth = np.array([r[category] for r in rows], float)
 
             def train(chosen: np.ndarray) -> np.ndarray:
                 subset = _Words([ids[i] for i in chosen], len(vocabulary), earlier[chosen])
-                return _fit(subset, labels[chosen], penalty, steps)
+                return _fit(subset, truth[chosen], penalty, steps)
 
             self.models.append(train(np.arange(len(rows))))
             if place + 1 < len(self.categories):
@@ -134,6 +130,27 @@ class ToxicityChain:
             self.models = [np.r_[m[:-1], -30.0] for m in self.models]
         return self
 
+    def _labelled_texts(self, docs: DataFrame, labels: DataFrame, id_col: str,
+                        most_docs: int) -> DataFrame:
+        """About ``most_docs`` different texts with their labels.
+
+        They are chosen among hashes, and only the chosen texts leave their place.
+        """
+        checkpoint_dir(docs.sparkSession)
+        text = F.col(self.text_col)
+        hashes = docs.where(text.isNotNull()).select(
+            F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
+        known = labels.select(F.col(id_col).alias("id"), *self.categories).na.drop()
+        labelled = hashes.join(known.hint("merge"), "id").select("id", "text_hash", *self.categories)
+        texts = labelled.agg(F.approx_count_distinct("text_hash")).first()[0]
+        share = int(min(1.0, most_docs / max(1, texts)) * (1 << 20))
+        once = ["text_hash", *self.categories]
+        chosen = labelled.where(F.pmod("text_hash", F.lit(1 << 20)) < share).groupBy(*once).agg(
+            F.min("id").alias("id")).checkpoint()
+        here = (F.col(id_col) == F.col("id")) & (F.xxhash64(text) == F.col("text_hash"))
+        return docs.select(F.col(id_col), text).join(F.broadcast(chosen), here).select(
+            text.alias("text"), *once).dropDuplicates(once).checkpoint()
+
     def _telling_words(self, words: DataFrame, most: int, least_docs: int) -> dict[str, int]:
         """The words whose documents differ most from the rest in any category."""
         rates = words.agg(*[F.avg(c).alias(c) for c in self.categories]).first()

@@ -127,6 +127,22 @@ def test_near_copies_of_one_id_leave_its_other_texts(spark):
         (1, 1), (2, 1), (2, 2), (3, 2), (4, 4)]
 
 
+@pytest.mark.parametrize("own, notice", [(20, 20), (80, 60)])
+def test_a_shared_notice_does_not_pair_all_documents(spark, monkeypatch, own, notice):
+    pairs_across, compared = near_duplicates._Linker.pairs_across, []
+
+    def counted(self, shared, labels):
+        docs = F.col("count")
+        compared.append(shared.groupBy("lane").count().agg(F.sum(docs * (docs - 1) / 2)).first()[0] or 0)
+        return pairs_across(self, shared, labels)
+
+    monkeypatch.setattr(near_duplicates._Linker, "pairs_across", counted)
+    for n in (300, 1200):
+        docs = documents(spark, [f"{prose(0, notice)} {prose(i + 1, own)}" for i in range(n)])
+        assert near_duplicates.link_documents(docs, 85, 4).where("doc_id != component_id").isEmpty()
+    assert compared[1] <= 1200
+
+
 # ---- mixing -----------------------------------------------------------------
 
 def test_mix_meets_its_targets(spark):
@@ -184,6 +200,14 @@ def test_unlabelled_corpus_keeps_its_texts(spark):
     assert {(r.doc_id, r.lang) for r in left.collect()} == {(0, None), (4, None)}
 
 
+def learned(spark, rows, *categories):
+    """A chain learned from rows of a text and its labels."""
+    docs = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows)], "doc_id long, " + ", ".join(
+        f"{c} int" for c in categories))
+    return toxicity.ToxicityChain(categories).fit(docs, labels)
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
 
@@ -191,26 +215,33 @@ def test_toxicity_of_unseen_texts(spark):
         return prose(rng.random(), 30) + (" vileword " + prose(rng.random(), 5) if toxic else "")
 
     rows = [(text(i % 4 == 0), int(i % 5 == 0), int(i % 4 == 0)) for i in range(400)]
-    labelled = spark.createDataFrame(rows + [("x", None, 1)], "text string, junk int, toxic int")
-    score = toxicity.ToxicityChain(("junk", "toxic")).fit(labelled).probabilities()
+    score = learned(spark, rows + [("x", None, 1), (None, 1, 1)], "junk", "toxic").probabilities()
     unseen = spark.createDataFrame([(text(i < 20), i < 20) for i in range(40)] + [(None, False)],
                                    "text string, toxic boolean")
     assert all((r.p > 0.5) == r.toxic for r in unseen.select(
         "toxic", score("text")["toxic"].alias("p")).collect())
-    empty = toxicity.ToxicityChain(("junk", "toxic")).fit(labelled.limit(0)).probabilities()
+    empty = learned(spark, [(None, 1, 1)], "junk", "toxic").probabilities()
     assert unseen.select(F.max(empty("text")["toxic"])).first()[0] < 0.01
 
 
 def test_copies_do_not_outweigh_other_toxicity_labels(spark):
     # Labels made up for the test: one harmless text makes up most of the table.
     rows = [(prose(i, 30) + " vileword" * (i % 2), i % 2) for i in range(100)]
-    copies = spark.createDataFrame(rows + [(prose(0, 30), 0)] * 2000, "text string, toxic int")
-    once = spark.createDataFrame(rows, "text string, toxic int")
-    a, b = (toxicity.ToxicityChain(("toxic",)).fit(docs) for docs in (copies, once))
+    a, b = (learned(spark, some, "toxic") for some in (rows + [(prose(0, 30), 0)] * 2000, rows))
     assert a.vocabulary == b.vocabulary
     assert a.models[0] == pytest.approx(b.models[0])
 
 
+def test_only_chosen_texts_move_to_learn_toxicity(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30)) for i in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 60, 2)], "doc_id long, toxic int")
+    chain = toxicity.ToxicityChain(("toxic",))
+    chosen = chain._labelled_texts(docs, labels, "doc_id", most_docs=10)
+    assert 0 < chosen.count() < 25
+    known = {r.text for r in docs.join(labels, "doc_id").collect()}
+    assert {r.text for r in chosen.collect()} <= known
+
+
 # ---- tokens -----------------------------------------------------------------
 
 def odd_texts():
