@@ -1,8 +1,9 @@
 """Store loads and enrichment loads: which responses win, what changes.
 
-Enrichment loads only look at games already stored, and the metadata load
-only at games that still lack metadata; those restrictions are semi/anti
-joins applied to the raw responses before any body is decoded.
+Every load first decodes its responses and keeps the one that counts per app,
+which combines before anything is shuffled: an app fetched very often sends one
+row per task, not all its bodies. Only these winners are joined: enrichment loads
+keep games already stored, the metadata load those that still lack metadata.
 """
 
 from __future__ import annotations
@@ -17,48 +18,40 @@ GAME_COLUMNS = ("app_id", "name", "release_date", "is_indie", "is_free",
                 "price_usd", "metacritic_score", "short_description")
 
 
-def candidate_store_rows(responses: DataFrame, apps: DataFrame | None = None,
-                         terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
-    """Accepted store rows of catalog candidates.
+def store_winners(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS,
+                  apps: DataFrame | None = None) -> DataFrame:
+    """Per store id, the latest counting store response of a catalog candidate.
 
-    Candidates are catalog apps none of whose listings is excluded by name;
-    they are applied to the requested ids before any store body is decoded.
+    Candidates are catalog apps none of whose listings is excluded by name. Ties
+    on time go to the greatest body. ``requested_ids`` are the candidates whose
+    responses counted for the store id.
     """
     apps = apps if apps is not None else normalize.catalog_apps(responses, terms)
-    candidates = apps.filter(~F.col("excluded")).select("app_id")
-    store = of_feed(responses, "store").join(candidates, "app_id", "left_semi")
-    return normalize.store_rows(store)
-
-
-def winners_of(rows: DataFrame) -> DataFrame:
-    """Per store id, the latest row; ties on time go to the greatest body."""
-    return merge.latest_per_key(rows, ["app_id"], ["fetched_at", "body"],
-                                [*GAME_COLUMNS[1:]])
-
-
-def store_winners(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
-    """Per store id, the latest counting store response of a catalog candidate."""
-    return winners_of(candidate_store_rows(responses, terms=terms))
+    candidates = apps.filter(~F.col("excluded")).select(F.col("app_id").alias("requested_id"))
+    response = F.struct("fetched_at", "body", *GAME_COLUMNS[1:])
+    latest = normalize.store_rows(responses).groupBy("app_id", "requested_id").agg(
+        F.max(response).alias("w")).join(candidates, "requested_id", "left_semi")
+    return latest.groupBy("app_id").agg(
+        F.max("w").alias("w"), F.collect_set("requested_id").alias("requested_ids")).select(
+        "app_id", *[F.col(f"w.{c}").alias(c) for c in (*GAME_COLUMNS[1:], "fetched_at")],
+        "requested_ids")
 
 
 def load_store_catalog(games: DataFrame, responses: DataFrame, as_of: Column,
                        terms=config.EXCLUDED_NAME_TERMS,
-                       rows: DataFrame | None = None) -> DataFrame:
+                       winners: DataFrame | None = None) -> DataFrame:
     """The next games table: winners replace or add rows, last write wins."""
-    rows = rows if rows is not None else candidate_store_rows(responses, terms=terms)
-    winners = winners_of(rows).withColumn("collected_at", as_of)
+    winners = winners if winners is not None else store_winners(responses, terms)
+    winners = winners.withColumn("collected_at", as_of)
     return merge.upsert_latest(games, winners.select(*games.columns), ["app_id"])
 
 
 def ingest_summary(responses: DataFrame, terms=config.EXCLUDED_NAME_TERMS,
-                   apps: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
-    """requested, saved, ignored and excluded catalog apps of one store load.
-
-    Only candidates can be saved, so the candidates' store rows suffice.
-    """
+                   apps: DataFrame | None = None, winners: DataFrame | None = None) -> DataFrame:
+    """requested, saved, ignored and excluded catalog apps of one store load."""
     apps = apps if apps is not None else normalize.catalog_apps(responses, terms)
-    rows = rows if rows is not None else candidate_store_rows(responses, apps, terms)
-    saved = rows.select(F.col("requested_id").alias("app_id")).distinct() \
+    winners = winners if winners is not None else store_winners(responses, terms, apps)
+    saved = winners.select(F.explode("requested_ids").alias("app_id")).distinct() \
         .withColumn("saved", F.lit(True))
     flagged = apps.join(saved, "app_id", "left")
     requested = ~F.col("excluded")
@@ -97,62 +90,56 @@ def store_price_changes(games: DataFrame, responses: DataFrame,
         "old_name", "new_name", "fetched_at")
 
 
-def enrichment_responses(responses: DataFrame, feed: str, games: DataFrame,
-                         skip: DataFrame | None = None) -> DataFrame:
-    """Responses of ``feed`` for stored games, minus apps in ``skip``."""
-    out = of_feed(responses, feed).join(games.select("app_id"), "app_id", "left_semi")
-    if skip is not None:
-        out = out.join(skip.select("app_id"), "app_id", "left_anti")
-    return out
+def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows whose app is in ``games``."""
+    return rows.join(games.select("app_id"), "app_id", "left_semi")
 
 
 def stored_stats_rows(games: DataFrame, responses: DataFrame) -> DataFrame:
-    """Decoded stats responses of stored games (financial columns and tag keys)."""
-    return normalize.stats_rows(enrichment_responses(responses, "stats", games))
+    """What the stats responses of each stored game give to its other tables.
+
+    ``financials`` come from the earliest response and ``tag_keys`` from the
+    latest one with tags (null if none has any).
+    """
+    order = ("fetched_at", "body")
+    tagged = F.when(F.size("tag_keys") > 0, F.struct(*order, "tag_keys"))
+    per_app = normalize.stats_rows(responses).groupBy("app_id").agg(
+        F.min(F.struct(*order, *normalize.FINANCIAL_COLUMNS[1:])).alias("first"),
+        F.max(tagged).alias("last")).select(
+        "app_id", F.struct(*[F.col(f"first.{c}") for c in normalize.FINANCIAL_COLUMNS[1:]]).alias(
+            "financials"), F.col("last.tag_keys").alias("tag_keys"))
+    return of_games(per_app, games)
 
 
 def refresh_financials(current, games, responses, rows: DataFrame | None = None) -> DataFrame:
     """First write wins: games without financials get their earliest response.
 
-    ``rows`` may pass stats rows already decoded for stored games.
+    ``rows`` may pass the result of ``stored_stats_rows``.
     """
-    if rows is None:
-        stats = enrichment_responses(responses, "stats", games, skip=current)
-        rows = normalize.stats_rows(stats)
-    else:
-        rows = rows.join(current.select("app_id"), "app_id", "left_anti")
-    first = merge.earliest_per_key(rows, ["app_id"], ["fetched_at", "body"],
-                                   list(normalize.FINANCIAL_COLUMNS[1:]))
-    return merge.insert_if_absent(current, first, ["app_id"])
+    rows = rows if rows is not None else stored_stats_rows(games, responses)
+    return merge.insert_if_absent(current, rows.select("app_id", "financials.*"), ["app_id"])
 
 
 def refresh_reviews(current, games, responses) -> DataFrame:
     """First write wins: games without reviews get their earliest response."""
-    reviews = enrichment_responses(responses, "reviews", games, skip=current)
-    rows = normalize.review_rows(reviews)
-    first = merge.earliest_per_key(rows, ["app_id"], ["fetched_at", "body"],
-                                   list(normalize.REVIEW_COLUMNS[1:]))
-    return merge.insert_if_absent(current, first, ["app_id"])
+    first = merge.earliest_per_key(normalize.review_rows(responses), ["app_id"],
+                                   ["fetched_at", "body"], list(normalize.REVIEW_COLUMNS[1:]))
+    return merge.insert_if_absent(current, of_games(first, games), ["app_id"])
 
 
 def refresh_tags(current, games, responses, rows: DataFrame | None = None) -> DataFrame:
     """Each game's tags become those of its latest non-empty stats response.
 
-    ``rows`` may pass stats rows already decoded for stored games; a body with
-    a non-empty tag object always has keys, so no tag set is lost there.
+    ``rows`` may pass the result of ``stored_stats_rows``.
     """
-    if rows is None:
-        sets = normalize.tag_sets(enrichment_responses(responses, "stats", games))
-    else:
-        sets = rows.filter(F.size("tag_keys") > 0)
-    latest = merge.latest_per_key(sets, ["app_id"], ["fetched_at", "body"], ["tag_keys"])
-    new_rows = latest.select("app_id", F.explode("tag_keys").alias("tag"))
+    rows = rows if rows is not None else stored_stats_rows(games, responses)
+    new_rows = rows.select("app_id", F.explode("tag_keys").alias("tag"))
     return merge.replace_children(current, new_rows, "app_id").distinct()
 
 
 def append_ccu_batch(games, responses) -> DataFrame:
     """Readings of stored games in the batch, one row per successful response."""
-    return normalize.parse_ccu_batch(enrichment_responses(responses, "ccu", games))
+    return of_games(normalize.parse_ccu_batch(responses), games)
 
 
 def games_missing_metadata(games: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -161,12 +148,10 @@ def games_missing_metadata(games: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def fill_missing_metadata(current, games, responses) -> DataFrame:
     """Games lacking metadata take their earliest parsed search response."""
+    first = merge.earliest_per_key(normalize.metadata_rows(responses), ["app_id"],
+                                   ["fetched_at", "body"], list(normalize.METADATA_COLUMNS[1:]))
     missing = games_missing_metadata(games, current)
-    meta = of_feed(responses, "metadata").join(missing.select("app_id"), "app_id", "left_semi")
-    rows = normalize.metadata_rows(meta)
-    first = merge.earliest_per_key(rows, ["app_id"], ["fetched_at", "body"],
-                                   list(normalize.METADATA_COLUMNS[1:]))
-    return current.unionByName(first.select(*current.columns))
+    return current.unionByName(of_games(first, missing).select(*current.columns))
 
 
 def name_form(c: Column) -> Column:

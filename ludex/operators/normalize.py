@@ -23,6 +23,15 @@ def _json() -> Column:
     return parsing.well_formed(F.col("body"))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a column that is computed once per row.
+
+    Spark would repeat a plain column's expression in every filter and field
+    that uses it, and so parse a body several times.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def catalog_listings(responses: DataFrame,
                      terms=config.EXCLUDED_NAME_TERMS) -> DataFrame:
     """One row per listed app of every parseable catalog page.
@@ -31,9 +40,8 @@ def catalog_listings(responses: DataFrame,
     ``name`` is '' when missing, ``excluded`` flags names the store load drops.
     No deduplication: an app on two pages gives two rows.
     """
-    pages = of_feed(responses, "catalog").select(
-        "page", "fetched_at",
-        F.from_json(_json(), schemas.CATALOG_BODY).alias("listing"))
+    pages = _once(of_feed(responses, "catalog"), "listing",
+                  F.from_json(_json(), schemas.CATALOG_BODY))
     rows = pages.select("page", "fetched_at",
                         F.explode("listing").alias("key", "entry"))
     rows = rows.filter(F.col("key").rlike(r"^[0-9]+\z")).select(
@@ -68,10 +76,9 @@ def store_rows(responses: DataFrame) -> DataFrame:
     Adds ``requested_id`` (the response's app_id), ``raw_date`` and ``body``
     to the game columns.
     """
-    store = of_feed(responses, "store").select(
-        F.col("app_id").alias("requested_id"), "fetched_at", "body",
-        F.try_element_at(F.from_json(_json(), schemas.STORE_BODY),
-                         F.col("app_id").cast("string")).alias("entry"))
+    store = _once(of_feed(responses, "store").withColumnRenamed("app_id", "requested_id"), "entry",
+                  F.try_element_at(F.from_json(_json(), schemas.STORE_BODY),
+                                   F.col("requested_id").cast("string")))
     data = F.col("entry.data")
     accepted = store.filter(
         (F.col("entry.success") == F.lit(True))
@@ -100,10 +107,9 @@ def stats_rows(responses: DataFrame) -> DataFrame:
 
     Financial columns plus ``raw_owners``, ``tag_keys`` and ``body``.
     """
-    stats = of_feed(responses, "stats").select(
-        "app_id", "fetched_at", "body",
-        F.from_json(_json(), schemas.STATS_BODY).alias("s"))
-    stats = stats.filter(parsing.json_key_count(_json()) > 0)
+    stats = _once(of_feed(responses, "stats"), "json", _json()).filter(
+        parsing.json_key_count(F.col("json")) > 0)
+    stats = _once(stats, "s", F.from_json("json", schemas.STATS_BODY))
     owners_min, owners_max = parsing.owner_bounds(F.col("s.owners"))
     return stats.select(
         "app_id",
@@ -131,10 +137,9 @@ def tag_sets(responses: DataFrame) -> DataFrame:
 
     One row per response: ``app_id, fetched_at, body, tag_keys``.
     """
-    stats = of_feed(responses, "stats").select(
-        "app_id", "fetched_at", "body",
-        F.map_keys(F.from_json(_json(), schemas.STATS_BODY)["tags"]).alias("tag_keys"))
-    return stats.filter(F.size("tag_keys") > 0)
+    stats = _once(of_feed(responses, "stats"), "tag_keys",
+                  F.map_keys(F.from_json(_json(), schemas.STATS_BODY)["tags"]))
+    return stats.filter(F.size("tag_keys") > 0).select("app_id", "fetched_at", "body", "tag_keys")
 
 
 def parse_tag_batch(responses: DataFrame) -> DataFrame:
@@ -149,9 +154,7 @@ REVIEW_COLUMNS = ("app_id", "total_reviews", "positive_reviews",
 
 def review_rows(responses: DataFrame) -> DataFrame:
     """Accepted review responses: success 1 and a non-empty summary."""
-    reviews = of_feed(responses, "reviews").select(
-        "app_id", "fetched_at", "body",
-        F.from_json(_json(), schemas.REVIEWS_BODY).alias("r"))
+    reviews = _once(of_feed(responses, "reviews"), "r", F.from_json(_json(), schemas.REVIEWS_BODY))
     summary = F.col("r.query_summary")
     reviews = reviews.filter((F.col("r.success") == F.lit(1))
                              & (F.size(summary) > 0))
@@ -182,9 +185,7 @@ def parse_ccu_batch(responses: DataFrame) -> DataFrame:
     A reading needs ``response.result = 1`` and an integer ``player_count``;
     0 is a reading.
     """
-    ccu = of_feed(responses, "ccu").select(
-        "app_id", "fetched_at",
-        F.from_json(_json(), schemas.CCU_BODY)["response"].alias("r"))
+    ccu = _once(of_feed(responses, "ccu"), "r", F.from_json(_json(), schemas.CCU_BODY)["response"])
     ccu = ccu.filter((F.col("r.result") == F.lit(1))
                      & F.col("r.player_count").isNotNull())
     return ccu.select("app_id", F.col("r.player_count").alias("ccu"),
@@ -203,12 +204,11 @@ def _last_with_flag(companies, flag: str):
 
 def metadata_rows(responses: DataFrame) -> DataFrame:
     """Metadata from the first hit of each non-empty search response list."""
-    meta = of_feed(responses, "metadata").select(
-        "app_id", "fetched_at", "body",
-        F.from_json(_json(), schemas.METADATA_BODY).alias("hits"))
-    meta = meta.filter(parsing.starts_as_array(_json()) & (F.size("hits") > 0))
-    meta = meta.withColumn("hit", F.from_json(F.try_element_at(
-        F.col("hits"), F.lit(1)), schemas.METADATA_HIT))
+    # A body that starts as a list but does not parse gives no hits.
+    meta = _once(of_feed(responses, "metadata").filter(parsing.starts_as_array(F.col("body"))),
+                 "hits", F.from_json(_json(), schemas.METADATA_BODY)).filter(F.size("hits") > 0)
+    meta = _once(meta, "hit", F.from_json(F.try_element_at(F.col("hits"), F.lit(1)),
+                                          schemas.METADATA_HIT))
     hit = F.col("hit")
     companies = hit["involved_companies"]
     return meta.select(

@@ -98,3 +98,34 @@ def ccu_collection_gaps(snapshots: DataFrame, gap_hours: float = 24.0) -> DataFr
     gaps = gaps.withColumn("gap_hours", span / F.lit(float(_MICROS_PER_HOUR)))
     return gaps.select(
         "app_id", "gap_start", "gap_end", "gap_hours")
+
+
+def previous_readings(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each distinct reading with the last stored one of its game before it.
+
+    Among stored readings at that time the greatest count is taken. Within a
+    UTC day the search runs over the day's readings, before that over one
+    summary per game and day, so no task holds all readings of a popular game.
+    """
+    day = utc_day(F.col("collected_at")).alias("day")
+    landed = readings.select("app_id", "collected_at", "ccu").distinct().select("*", day)
+    stored = snapshots.join(landed.select("app_id").distinct(), "app_id", "left_semi").select(
+        "app_id", "collected_at", "ccu", day, F.struct("collected_at", "ccu").alias("stored"))
+    both = landed.withColumn("stored", F.lit(None).cast(stored.schema["stored"].dataType)).unionByName(stored)
+
+    before = Window.partitionBy("app_id", "day").orderBy(F.unix_micros("collected_at")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    same_day = both.withColumn("same_day", F.max("stored").over(before)).where("stored IS NULL")
+    days_before = Window.partitionBy("app_id").orderBy(F.unix_date("day")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    days = both.groupBy("app_id", "day").agg(F.max("stored").alias("last")).select(
+        "app_id", "day", F.max("last").over(days_before).alias("earlier"))
+
+    found = same_day.join(days, ["app_id", "day"]).withColumn(
+        "previous", F.coalesce("same_day", "earlier"))
+    previous = F.col("previous.ccu")
+    return found.select(
+        "app_id", "collected_at", "ccu", F.col("previous.collected_at").alias("previous_at"),
+        previous.alias("previous_ccu"),
+        (F.col("ccu").cast("long") - previous).alias("change"),
+        F.when(previous != 0, F.col("ccu") / previous).alias("ratio"))

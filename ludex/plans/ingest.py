@@ -64,14 +64,14 @@ def load_store_catalog(spark: SparkSession, data_dir: str, as_of=None,
     games = tables(spark, data_dir, "games")[0]
     responses = _responses(spark, data_dir)
     as_of_col = as_of_column(as_of, responses, "fetched_at")
-    # Catalog apps and the candidates' decoded store rows are small and used
-    # twice (upsert and counts): decode once, checkpoint, reuse.
+    # Catalog apps and one winner per game are small and used twice (upsert and
+    # counts): decode once, checkpoint, reuse.
     checkpoint_dir(spark)
     apps = normalize.catalog_apps(responses, terms).checkpoint(eager=True)
-    rows = ingest.candidate_store_rows(responses, apps, terms).checkpoint(eager=True)
-    nxt = ingest.load_store_catalog(games, responses, as_of_col, terms, rows=rows)
+    winners = ingest.store_winners(responses, terms, apps).checkpoint(eager=True)
+    nxt = ingest.load_store_catalog(games, responses, as_of_col, terms, winners=winners)
     out, path = write_table(spark, nxt, "games")
-    ingest.ingest_summary(responses, terms, apps=apps, rows=rows).write.parquet(
+    ingest.ingest_summary(responses, terms, apps=apps, winners=winners).write.parquet(
         f"{path}/_load_summary")
     return out
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludex.operators import snapshots as P
+from ludex.operators import ingest, snapshots as P
 from ludex.plans.common import tables
+from ludex.plans.ingest import APPEND_CCU_BATCH_SQL
 
 
 def _snapshots(spark, data_dir):
@@ -39,6 +40,15 @@ def ccu_collection_gaps(spark: SparkSession, data_dir: str,
     return P.ccu_collection_gaps(_snapshots(spark, data_dir), gap_hours)
 
 
+def ccu_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed player count against the game's last stored one before it.
+
+    Shows broken counts and sudden rushes before the batch is appended.
+    """
+    games, responses = tables(spark, data_dir, "games", "api_responses")
+    return P.previous_readings(ingest.append_ccu_batch(games, responses), _snapshots(spark, data_dir))
+
+
 # ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 DEDUPE_SNAPSHOTS_SQL = """
@@ -80,3 +90,13 @@ SELECT app_id, gap_start, gap_end, gap_hours FROM (
   FROM (SELECT DISTINCT app_id, collected_at FROM ccu_snapshots) d) g
 WHERE gap_start IS NOT NULL AND gap_hours > 24
 """
+
+CCU_JUMPS_SQL = f"""
+WITH readings AS (SELECT DISTINCT * FROM ({APPEND_CCU_BATCH_SQL.split('UNION ALL')[1]}))
+SELECT r.app_id, r.collected_at, r.ccu, p.collected_at AS previous_at, p.ccu AS previous_ccu,
+  r.ccu::BIGINT - p.ccu AS change, CASE WHEN p.ccu <> 0 THEN r.ccu / p.ccu END AS ratio
+FROM readings r LEFT JOIN LATERAL (
+  SELECT s.collected_at, s.ccu FROM ccu_snapshots s
+  WHERE s.app_id = r.app_id AND s.collected_at < r.collected_at
+  ORDER BY s.collected_at DESC, s.ccu DESC LIMIT 1) p ON true
+"""

@@ -6,6 +6,11 @@ tables as the last committed batch left them, and written below
 ``state_dir/_commits``; on a replay the uncommitted attempt is ignored and
 rewritten in a fresh folder, and a committed batch is skipped. Restarting
 resumes from the stream's checkpoint and the last committed batch.
+
+How responses are spread over batches does not decide which games are stored:
+those that come before their catalog page or store response wait for it. Scores
+are ranked after every batch, and a game that a later ranking leaves out keeps
+the score of the last one that held it.
 """
 
 from __future__ import annotations
@@ -14,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex import session
 from ludex.config import DEFAULT_SCORING, ScoringConfig
-from ludex.plans.refresh import commit_batch, committed_batches, current_state
+from ludex.plans.refresh import commit_batch, current_state
+from ludex.sources.commits import last_commit
 from ludex.sources.payloads import stream_responses
 
 
 def _apply(spark: SparkSession, data_dir: str, state_dir: str, cfg: ScoringConfig):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(spark, state_dir) or batch.isEmpty():
+        last = last_commit(spark, f"{state_dir}/_commits")
+        if (last and batch_id <= last[0]) or batch.isEmpty():
             return
         responses = batch.persist()
         try:

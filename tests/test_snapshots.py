@@ -18,6 +18,7 @@ CASES = [
     ("ccu_retention", S.ccu_retention, S.CCU_RETENTION_SQL, ["app_id"]),
     ("ccu_collection_gaps", S.ccu_collection_gaps, S.CCU_COLLECTION_GAPS_SQL,
      ["app_id", "gap_start"]),
+    ("ccu_jumps", S.ccu_jumps, S.CCU_JUMPS_SQL, ["app_id", "collected_at", "ccu"]),
 ]
 
 

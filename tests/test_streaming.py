@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from ludex.plans.common import tables
+from ludex.plans.refresh import committed_batches
 from ludex.streaming import ccu, refresh
 from tests.conftest import data_root, duck, rows_of_spark
 
@@ -98,7 +99,7 @@ def test_refresh_stream_applies_each_batch_once(spark, tmp_path):
     _land_second(con, view, cut, landing)
     run()
     run()
-    done = refresh.committed_batches(spark, state)
+    done = committed_batches(spark, state)
     assert sorted(done) == [0, 1]
     final = refresh.current_state(spark, src, state)
     scores = final["opportunity_scores"]
