@@ -1,7 +1,9 @@
 """The operators of this package applied to stored tables.
 
 Every function takes the session and a folder of Parquet tables and returns
-one row per document or conversation.
+one row per document or conversation. Those that hand texts to Python lower the
+session's Arrow batch size to 1,000 rows and leave it there, because their
+results are only computed later.
 """
 
 from __future__ import annotations

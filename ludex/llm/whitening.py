@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -104,7 +105,9 @@ def whiten(rows: DataFrame, vector_col: str, components: int = 8) -> tuple[DataF
                          F.array(*[F.lit(s / n) for s in sums]), lambda x, mean: x - mean)
     vectors = MLUtils.convertVectorColumnsFromML(
         rows.select("index", array_to_vector(centred).alias("vector")), "vector")
-    matrix = IndexedRowMatrix(vectors, n, size).toBlockMatrix(BLOCK_ROWS, size)
+    # Cutting rows into blocks costs more than multiplying them: do it once.
+    matrix = IndexedRowMatrix(vectors, n, size).toBlockMatrix(BLOCK_ROWS, size).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
     variances, directions = np.linalg.eigh(_scatter(matrix, -(-n // BLOCK_ROWS)) / n)
     fitted = Components(n, sums, variances[::-1], directions[:, ::-1], float(variances.sum()))
