@@ -4,7 +4,7 @@
 returns what the next one reads; ``run`` writes every stage's result as
 Parquet below the session's checkpoint folder and reads it back, so a lost
 executor never costs more than one stage. All but the last keep the columns of
-``documents``.
+``documents``. Repeated rows count as copies, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -45,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, as packed little-endian 32-bit integers."""
+    """Token ids of every text, as packed little-endian 32-bit integers.
+
+    Columns named ``ids`` or ``n_tokens`` are replaced.
+    """
     small_batches(spark)
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
     return docs.withColumn("ids", byte_bpe.encoder(ranks)("text")).withColumn(
