@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ludex import fs, schemas, session
 from ludex.operators import hygiene as H
@@ -99,33 +99,30 @@ def migrate_tables(spark: SparkSession, data_dir: str, table_names=schemas.BASE_
     target = target_dir or f"{run}/target"
     rows = []
     for name, df in zip(table_names, tables(spark, data_dir, *table_names)):
-        source_rows = df.count()
-        if source_rows == 0:
+        if df.isEmpty():
             rows.append((name, 0, 0, 0, True))
             continue
         H.profile_numeric(df, name).write.parquet(f"{run}/profile/{name}")
         flagged = H.with_reject_reason(H.sanitize_strings(H.sanitize_numbers(df)))
-        flagged = flagged.checkpoint(eager=True)
-        rejected = flagged.filter(F.col("outcome") != F.lit("accepted"))
-        rejected.withColumnRenamed("outcome", "reason").write.parquet(f"{run}/quarantine/{name}")
-        accepted = flagged.filter(F.col("outcome") == F.lit("accepted")).drop("outcome")
+        accepted = F.col("outcome") == F.lit("accepted")
+        # Counts are taken while rows are written, so no table is read or kept for them.
+        seen, added = Observation(), Observation()
+        (flagged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~accepted).alias("rejected"))
+         .filter(~accepted).withColumnRenamed("outcome", "reason")
+         .write.parquet(f"{run}/quarantine/{name}"))
         if jdbc_url:
             existing = jdbc.read_jdbc_table(spark, jdbc_url, name, jdbc_properties)
         else:
             existing = _target_table(spark, target, name)
-        keys = _KEYED.get(name)
+        new, keys = flagged.filter(accepted).drop("outcome"), _KEYED.get(name)
         if keys:
-            new = accepted.dropDuplicates(keys).join(existing.select(*keys), keys, "left_anti")
-        else:
-            new = accepted
-        new = conform(new, name).checkpoint(eager=True)
-        written = new.count()
+            new = new.dropDuplicates(keys).join(existing.select(*keys), keys, "left_anti")
+        new = conform(new, name).observe(added, F.count(F.lit(1)).alias("rows"))
         if jdbc_url:
             jdbc.write_jdbc_table(new, jdbc_url, name, jdbc_properties)
         else:
             new.write.mode("append").parquet(f"{target}/{name}")
-        rejected_rows = rejected.count()
-        rows.append((name, source_rows, written, rejected_rows, False))
+        rows.append((name, seen.get["rows"], added.get["rows"], seen.get["rejected"], False))
     return spark.createDataFrame(
         rows, "table_name string, source_rows bigint, written_rows bigint, "
               "rejected_rows bigint, skipped boolean")

@@ -114,3 +114,23 @@ def test_parameterised_query_over_tables(spark):
                        {"p": 10.0}).first().n
     want = duck(d).sql("SELECT count(*) FROM games WHERE price_usd >= 10").fetchall()[0][0]
     assert got == want
+
+
+def test_migration_writes_each_accepted_row_once(spark, tmp_path):
+    data, target = f"{data_root()}/odd", str(tmp_path / "target")
+    first = {r.table_name: r for r in hygiene.migrate_tables(spark, data, target_dir=target).collect()}
+    copied = {}
+    for name, counts in first.items():
+        source = spark.read.parquet(f"{data}/{name}.parquet")
+        accepted = H.with_reject_reason(H.sanitize_strings(H.sanitize_numbers(source))).where(
+            "outcome = 'accepted'").drop("outcome")
+        copied[name] = spark.read.parquet(f"{target}/{name}").select(*source.columns)
+        assert counts.source_rows == source.count() and counts.written_rows == copied[name].count()
+        assert copied[name].exceptAll(accepted).isEmpty()
+        keys = schemas.TABLE_KEYS.get(name)
+        missed = accepted.exceptAll(copied[name])
+        assert (missed.join(copied[name], list(keys), "left_anti") if keys else missed).isEmpty()
+        if keys:
+            assert copied[name].groupBy(*keys).count().where("count > 1").isEmpty()
+    again = {r.table_name: r.written_rows for r in hygiene.migrate_tables(spark, data, target_dir=target).collect()}
+    assert again.pop("ccu_snapshots") == first["ccu_snapshots"].written_rows and not any(again.values())
