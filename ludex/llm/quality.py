@@ -3,11 +3,11 @@
 Every document is measured once. Documents that fail the fixed base rules are
 out. For the rest, a mergeable quantile sketch per language and source
 describes each measure, and a document stays if all of its measures lie below
-a fence above its group's median: ``fence`` times the distance between the
-quartiles, but at least the measure's ``margin``. Where the quartiles coincide,
-as for symbols that most texts lack, the distance from the median to a higher
-quantile takes their place. Groups under ``least_rows`` documents use the merged sketches
-of their language, and languages under that the merged sketches of all.
+its group's cutoff: the median, plus the measure's margin, plus ``fence`` times
+the distance between the quartiles. Where the quartiles coincide, as for symbols
+that most texts lack, the distance from the median to a higher quantile takes
+their place. Groups under ``least_rows`` documents use the merged sketches of
+their language, and languages under that the merged sketches of all.
 
 Symbols are counted per word that holds a letter or digit, so that symbols
 standing alone between words do not dilute their own share.
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ludex.llm.text import SPACES, let, text_or_empty, words
 from ludex.session import checkpoint_dir
 
-#: Measures and the least distance from the median that counts as an outlier.
+#: Measures and how far above the median a text may lie where all others agree.
+#: A group's own spread is added to that.
 MARGINS = {"symbols_per_word": 0.1, "mark_share": 0.15, "capital_share": 0.4,
            "repeated_line_share": 0.3, "word_length": 6.0}
 
@@ -130,14 +131,14 @@ def cutoffs(measured: DataFrame, fence: float, least_rows: int) -> DataFrame:
         low, mid, high, upper = (F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.lit(q))
                                  for q in (0.25, 0.5, 0.75, _UPPER))
         spread = F.when(high > low, high - low).otherwise(upper - mid)
-        return mid + F.greatest(fence * spread, F.lit(MARGINS[m]))
+        return mid + F.lit(MARGINS[m]) + fence * spread
 
     return levels.select("lang", "source", *[limit(m).alias(f"max_{m}") for m in names])
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", source_col: str = "source",
-          fence: float = 6.0, least_rows: int = 200) -> DataFrame:
+          fence: float = 3.0, least_rows: int = 200) -> DataFrame:
     """Every document's measures, its group's cutoffs and the verdict ``kept``."""
     checkpoint_dir(docs.sparkSession)
     # Both the sketches and the filter need the measures; texts are read once.

@@ -334,6 +334,17 @@ def test_symbol_cutoff_follows_the_spread_of_few_texts(spark):
         assert {r.doc_id for r in found if r.kept} == set(range(kept))
 
 
+def test_cutoffs_lie_further_out_where_texts_differ_more(spark):
+    rows = [("en", source, *[1.0] * 4, 5 + spread * (i % 21 - 10) / 10)
+            for source, spread in (("even", 0.1), ("mixed", 2.0)) for i in range(210)]
+    names = list(quality.MARGINS)
+    assert names[-1] == "word_length"
+    measured = spark.createDataFrame(rows, ["lang", "source", *names])
+    limits = {r.source: r.max_word_length - 5 for r in quality.cutoffs(measured, 3.0, 200).collect()}
+    assert limits["even"] == pytest.approx(quality.MARGINS["word_length"] + 3 * 0.1, abs=0.1)
+    assert limits["mixed"] == pytest.approx(quality.MARGINS["word_length"] + 3 * 2.0, abs=1)
+
+
 # ---- stored tables ------------------------------------------------------------
 
 def test_copies_of_stored_documents_equal_sql(spark, sf_dir):
