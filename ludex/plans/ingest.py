@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ludex import config
 from ludex.functions.parsing import utc_day
-from ludex.operators import audit, ingest, merge, normalize
+from ludex.operators import audit, ingest, matching, merge, normalize
 from ludex.plans.common import as_of_column, tables, write_frame, write_table
 from ludex.session import checkpoint_dir
 from ludex.sources.payloads import read_responses
@@ -147,6 +147,12 @@ def match_metadata_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.match_metadata_by_name(games, _responses(spark, data_dir))
 
 
+def fuzzy_metadata_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records with nearly the name of a game that exact matching leaves out."""
+    games = tables(spark, data_dir, "games")[0]
+    return matching.fuzzy_metadata_match(games, _responses(spark, data_dir))
+
+
 # ---- batch audits ---------------------------------------------------------
 
 def payload_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
