@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ludex import config
 from ludex.operators import merge, normalize
-from ludex.sources.payloads import of_feed
 
 GAME_COLUMNS = ("app_id", "name", "release_date", "is_indie", "is_free",
                 "price_usd", "metacritic_score", "short_description")
