@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
@@ -121,3 +123,94 @@ def ccu_weekly_retention(snapshots: DataFrame) -> DataFrame:
     return weeks.withColumns({
         "retention": F.try_divide("avg_ccu", F.first("avg_ccu").over(history)),
         "is_latest": F.col("week_start") == F.last("week_start").over(history)})
+
+
+def market_cube(bands: DataFrame, games: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Games, studios, owners and rating by year, engine and price band, at every level.
+
+    Games are first combined per studio, so that the eight levels are worked
+    out from those few rows and studios are counted without a distinct count.
+    """
+    traits = ("year", "engine", "price_band")
+    studio = F.lower(F.trim("developer"))
+    made = metadata.select("app_id", F.when(F.trim("engine") != "", F.col("engine")).alias("engine"),
+                           F.when(studio != "", studio).alias("studio"))
+    sums = {"games": F.sum("games"), "owners": F.sum("owners"), "ratings": F.sum("ratings"),
+            "rated": F.sum("rated")}
+    cells = (bands.select("app_id", "price_band", "owners_min", "positive_pct")
+             .join(games.select("app_id", F.year("release_date").alias("year")), "app_id")
+             .join(made, "app_id", "left").groupBy(*traits, "studio").agg(
+                 F.count(F.lit(1)).alias("games"), F.sum("owners_min").alias("owners"),
+                 F.sum("positive_pct").alias("ratings"), F.count("positive_pct").alias("rated")))
+    levels = [[t for i, t in enumerate(traits) if choice >> i & 1] for choice in range(8)]
+    per_studio = cells.groupingSets([[*level, "studio"] for level in levels], *traits, "studio").agg(
+        F.concat_ws("+", *[F.when(F.grouping(t) == 0, F.lit(t)) for t in traits]).alias("level"),
+        *[total.alias(name) for name, total in sums.items()])
+    return per_studio.groupBy("level", *traits).agg(
+        sums["games"].alias("game_count"), F.count("studio").alias("studio_count"),
+        sums["owners"].alias("owners"), F.try_divide(sums["ratings"], sums["rated"]).alias(
+            "avg_rating")).withColumn("level", F.when(F.col("level") == "", "all").otherwise(
+                F.col("level")))
+
+
+def tag_effects(features: DataFrame, tags: DataFrame, min_games: int = 10,
+                penalty: float = 1.0) -> DataFrame:
+    """What each tag multiplies revenue per review by while a game's other tags stay the same.
+
+    A ridge regression of the logarithm on the tags that at least
+    ``min_games`` games carry. Without such a tag there are no rows.
+    """
+    earning = features.where("revenue_per_review > 0").select(
+        "app_id", F.ln("revenue_per_review").alias("label"))
+    sets = tags.groupBy("app_id").agg(F.collect_set("tag").alias("tags"))
+    rows = earning.join(sets, "app_id", "left").withColumn("tags", F.coalesce(
+        "tags", F.array().cast("array<string>")))
+    counts = rows.select(F.explode("tags").alias("tag")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("game_count")).where(F.col("game_count") >= min_games)
+    result = "tag string, game_count long, multiplier double, base_revenue_per_review double"
+    if counts.isEmpty():
+        return features.sparkSession.createDataFrame([], result)
+    counted = CountVectorizer(inputCol="tags", outputCol="features", binary=True,
+                              minDF=float(min_games)).fit(rows)
+    # The regression takes mean squared errors of labels scaled to deviation 1, which changes
+    # how much the penalty weighs.
+    scale = rows.agg(F.stddev_pop("label") / F.count("label")).first()[0]
+    model = LinearRegression(regParam=penalty * scale, standardization=False, tol=1e-10,
+                             maxIter=1000).fit(counted.transform(rows))
+    effects = features.sparkSession.createDataFrame(
+        list(zip(counted.vocabulary, model.coefficients.tolist())), "tag string, effect double")
+    return counts.join(effects, "tag").select(
+        "tag", "game_count", F.exp("effect").alias("multiplier"),
+        F.exp(F.lit(float(model.intercept))).alias("base_revenue_per_review"))
+
+
+def tag_combinations(features: DataFrame, reviews: DataFrame, tags: DataFrame,
+                     min_games: int = 10) -> DataFrame:
+    """Revenue per review, rating and complexity of tag pairs and triples that games share.
+
+    ``best_single`` is the best mean revenue per review of the single tags. Tags
+    that too few games carry are left out before a game's tags are combined.
+    """
+    games = features.select("app_id", "revenue_per_review", "complexity_score").join(
+        reviews.select("app_id", F.col("positive_pct").alias("rating")), "app_id", "left")
+    tagged = tags.select("app_id", "tag").distinct().join(games, "app_id")
+    single = tagged.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("carriers"), F.avg("revenue_per_review").alias("mean")).where(
+        F.col("carriers") >= min_games).drop("carriers")
+    sets = tagged.join(single, "tag").groupBy("app_id").agg(
+        F.array_sort(F.collect_list(F.struct("tag", "mean"))).alias("t"),
+        *[F.first(c).alias(c) for c in ("revenue_per_review", "complexity_score", "rating")])
+
+    first = sets.select("*", F.posexplode("t").alias("i", "a"))
+    second = first.select("*", F.posexplode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("j", "b"))
+    # A pair by itself, then with each later tag.
+    later = F.slice("t", F.col("i") + F.col("j") + 3, F.size("t"))
+    nothing = F.array(F.lit(None).cast("struct<tag:string,mean:double>"))
+    combined = second.select("*", F.explode(F.concat(nothing, later)).alias("c"))
+    return combined.groupBy(F.col("a.tag").alias("tag_1"), F.col("b.tag").alias("tag_2"),
+                            F.col("c.tag").alias("tag_3")).agg(
+        F.count(F.lit(1)).alias("game_count"),
+        F.avg("revenue_per_review").alias("avg_revenue_per_review"),
+        F.avg("rating").alias("avg_rating"), F.avg("complexity_score").alias("avg_complexity"),
+        F.max(F.greatest("a.mean", "b.mean", "c.mean")).alias("best_single")).where(
+        F.col("game_count") >= min_games)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ludex.functions.parsing import utc_day
+from ludex.session import checkpoint_dir
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -129,3 +130,48 @@ def previous_readings(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
         previous.alias("previous_ccu"),
         (F.col("ccu").cast("long") - previous).alias("change"),
         F.when(previous != 0, F.col("ccu") / previous).alias("ratio"))
+
+
+def exact_median(rows: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact median of ``value`` for few keys with very many different values each.
+
+    A quantile sketch tells between which values the middle lies. Only the few
+    values between them are sorted; those below are counted.
+    """
+    margin = 5 / accuracy
+    bounds = rows.groupBy(key).agg(F.count(value).alias("all"), F.percentile_approx(
+        value, [0.5 - margin, 0.5 + margin], accuracy).alias("bounds"))
+    near = rows.join(F.broadcast(bounds), key).where(F.col(value) <= F.col("bounds")[1])
+    # All values below the lower bound are counted as one.
+    counted = near.groupBy(key, "all", F.when(F.col(value) >= F.col("bounds")[0], F.col(value)).alias(
+        value)).agg(F.count(F.lit(1)).alias("copies"))
+    upto = F.sum("copies").over(Window.partitionBy(key).orderBy(F.asc_nulls_first(value)))
+    ranked = counted.withColumn("upto", upto).withColumn("after", F.col("upto") - F.col("copies"))
+    # The two middle ranks are the same one if the number of values is odd.
+    middle = [F.max(F.when((F.col("after") < rank) & (F.col("upto") >= rank), F.col(value)))
+              for rank in (F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1)]
+    return ranked.groupBy(key).agg(((middle[0] + middle[1]) / 2).alias("median"))
+
+
+def ccu_outliers(snapshots: DataFrame, factor: float = 3.0, min_players: int = 100) -> DataFrame:
+    """Readings far from what their game usually has at that hour of the week (UTC).
+
+    Usual is the game's median, times the median over all games of readings
+    relative to their game's median in that hour. A game's readings differ in
+    at most as many values as it has had players, so its median is taken from
+    counts per value.
+    """
+    checkpoint_dir(snapshots.sparkSession)
+    readings = snapshots.select("app_id", "collected_at", "ccu").distinct()
+    hour = F.pmod(F.floor(F.unix_seconds("collected_at") / 3600), F.lit(168)).cast("int")
+    levels = readings.groupBy("app_id").agg(F.median("ccu").alias("level"))
+    levelled = readings.join(levels, "app_id").withColumn("hour", hour).checkpoint()
+    season = exact_median(levelled.where("level > 0").select(
+        "hour", (F.col("ccu") / F.col("level")).alias("relative")), "hour", "relative")
+    ccu, usual = F.col("ccu"), F.col("usual_ccu")
+    direction = F.when(ccu >= factor * usual, "high").when(factor * ccu <= usual, "low")
+    return (levelled.join(F.broadcast(season), "hour", "left")
+            .withColumn("usual_ccu", F.col("level") * F.coalesce("median", F.lit(0.0)))
+            .where((ccu >= min_players) | (usual >= min_players))
+            .withColumn("direction", direction).where("direction IS NOT NULL")
+            .select("app_id", "collected_at", "ccu", "usual_ccu", "direction"))

@@ -49,6 +49,15 @@ def ccu_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.previous_readings(ingest.append_ccu_batch(games, responses), _snapshots(spark, data_dir))
 
 
+def ccu_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                 min_players: int = 100) -> DataFrame:
+    """Player counts far from a game's usual ones at that hour of the week.
+
+    Sales, updates and failed readings stand out; ordinary daily peaks don't.
+    """
+    return P.ccu_outliers(_snapshots(spark, data_dir), factor, min_players)
+
+
 # ---- expected-result SQL (DuckDB) over the stored tables -------------------------
 
 DEDUPE_SNAPSHOTS_SQL = """
@@ -100,3 +109,15 @@ FROM readings r LEFT JOIN LATERAL (
   WHERE s.app_id = r.app_id AND s.collected_at < r.collected_at
   ORDER BY s.collected_at DESC, s.ccu DESC LIMIT 1) p ON true
 """
+
+CCU_OUTLIERS_SQL = """
+WITH readings AS (SELECT DISTINCT app_id, collected_at, ccu,
+    (epoch_us(collected_at) // 3600000000) % 168 AS hour FROM ccu_snapshots),
+levels AS (SELECT app_id, median(ccu) AS level FROM readings GROUP BY app_id),
+seasons AS (SELECT hour, median(ccu / level) AS season FROM readings JOIN levels USING (app_id)
+  WHERE level > 0 GROUP BY hour),
+usual AS (SELECT app_id, collected_at, ccu, level * coalesce(season, 0) AS usual_ccu
+  FROM readings JOIN levels USING (app_id) LEFT JOIN seasons USING (hour))
+SELECT *, CASE WHEN ccu >= 3 * usual_ccu THEN 'high' ELSE 'low' END AS direction FROM usual
+WHERE (ccu >= 100 OR usual_ccu >= 100) AND (ccu >= 3 * usual_ccu OR 3 * ccu <= usual_ccu)
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("ccu_collection_gaps", S.ccu_collection_gaps, S.CCU_COLLECTION_GAPS_SQL,
      ["app_id", "gap_start"]),
     ("ccu_jumps", S.ccu_jumps, S.CCU_JUMPS_SQL, ["app_id", "collected_at", "ccu"]),
+    ("ccu_outliers", S.ccu_outliers, S.CCU_OUTLIERS_SQL, ["app_id", "collected_at", "ccu"]),
 ]
 
 
@@ -109,3 +110,17 @@ def test_snapshot_reports_brute_force_with_a_hot_title(spark):
     got_days = {(r.app_id, r.day): (r.readings, r.min_ccu, r.max_ccu)
                 for r in P.ccu_daily_stats(df).collect()}
     assert got_days == {k: (len(v), min(v), max(v)) for k, v in per_day.items()}
+
+
+def test_exact_median_of_many_values(spark):
+    """Keys with many, few, equal and single values, of even and odd number."""
+    import random
+    import statistics
+    rnd = random.Random(1)
+    values = {1: [rnd.random() for _ in range(30_000)], 2: [rnd.randint(0, 3) / 2 for _ in range(9_999)],
+              3: [1.0, 4.0], 4: [7.0], 5: [2.0] * 10 + [3.0] * 10}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k int, v double")
+    # A coarse sketch leaves many values out of the sorted part.
+    for accuracy in (100, 10_000):
+        found = {r.k: r["median"] for r in P.exact_median(rows, "k", "v", accuracy).collect()}
+        assert found == {k: statistics.median(vs) for k, vs in values.items()}
