@@ -175,3 +175,43 @@ def ccu_outliers(snapshots: DataFrame, factor: float = 3.0, min_players: int = 1
             .where((ccu >= min_players) | (usual >= min_players))
             .withColumn("direction", direction).where("direction IS NOT NULL")
             .select("app_id", "collected_at", "ccu", "usual_ccu", "direction"))
+
+
+def _merge_runs(runs: DataFrame, keys: list[str], gap_hours: float) -> DataFrame:
+    """Join consecutive runs that are both low, or both high and close enough in time."""
+    by_time = Window.partitionBy(*keys).orderBy("started_at")
+    before = F.lag(F.struct("high", "ended_at")).over(by_time)
+    pause = F.unix_micros("started_at") - F.unix_micros("before.ended_at")
+    goes_on = (F.col("high") == F.col("before.high")) & (
+        ~F.col("high") | (pause <= int(gap_hours * _MICROS_PER_HOUR)))
+    numbered = runs.withColumn("before", before).withColumn("run", F.count_if(
+        ~F.coalesce(goes_on, F.lit(False))).over(by_time))
+    return numbered.groupBy(*keys, "run").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.first("high").alias("high"), F.sum("readings").alias("readings"),
+        F.max("peak_ccu").alias("peak_ccu"), F.first("usual_ccu").alias("usual_ccu")).drop("run")
+
+
+def usual_players(snapshots: DataFrame) -> DataFrame:
+    """Mean of each game's distinct stored readings."""
+    return snapshots.select("app_id", "ccu", "collected_at").distinct().groupBy("app_id").agg(
+        F.avg("ccu").alias("usual_ccu"))
+
+
+def ccu_surges(readings: DataFrame, usual: DataFrame, factor: float = 2.0, min_players: int = 100,
+               gap_hours: float = 24.0) -> DataFrame:
+    """Runs of readings far above a game's usual players, none more than ``gap_hours`` apart.
+
+    Of several readings of one time the greatest counts. Readings are joined to
+    runs within each day, then the runs of all days, which are few even for a
+    very popular game.
+    """
+    single = readings.groupBy("app_id", F.col("collected_at").alias("started_at")).agg(
+        F.max("ccu").alias("peak_ccu")).join(usual, "app_id", "left").fillna(0.0, ["usual_ccu"])
+    ccu = F.col("peak_ccu")
+    each = single.withColumns({
+        "ended_at": F.col("started_at"), "readings": F.lit(1), "day": utc_day(F.col("started_at")),
+        "high": (ccu >= min_players) & (ccu >= factor * F.col("usual_ccu"))})
+    days = _merge_runs(each, ["app_id", "day"], gap_hours)
+    return _merge_runs(days, ["app_id"], gap_hours).where("high").select(
+        "app_id", "started_at", "ended_at", "readings", "peak_ccu", "usual_ccu")

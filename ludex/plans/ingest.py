@@ -227,7 +227,7 @@ _RELEASE_DATE = """(CASE WHEN year(coalesce(
     try_strptime(regexp_replace({t}, ' +', ' ', 'g'), '%b %d, %Y'),
     try_strptime(regexp_replace({t}, ' +', ' ', 'g'), '%Y'))::DATE END)"""
 
-_STORE_ROWS = f"""
+STORE_ROWS = f"""
 WITH s AS (
   SELECT app_id AS requested_id, fetched_at, body,
          json_extract(body, '$."' || app_id || '"') AS e
@@ -259,13 +259,13 @@ FROM ok
 
 PARSE_STORE_BATCH_SQL = f"""
 SELECT app_id, name, release_date, is_indie, is_free, price_usd, metacritic_score,
-       short_description, fetched_at FROM ({_STORE_ROWS}) r
+       short_description, fetched_at FROM ({STORE_ROWS}) r
 """
 
 RELEASE_DATE_FORMATS_SQL = f"""
 SELECT raw_date AS raw_text, count(*) AS responses, any_value(release_date) AS release_date,
        any_value(release_date) IS NOT NULL AS parsed
-FROM ({_STORE_ROWS}) r GROUP BY raw_date
+FROM ({STORE_ROWS}) r GROUP BY raw_date
 """
 
 _OWNER_PART = "TRY_CAST(replace(replace(string_split({t}, '..')[{i}], ',', ''), ' ', '') AS BIGINT)"
@@ -407,7 +407,7 @@ SELECT app_id, bool_or(excluded) AS excluded FROM ({CATALOG_CANDIDATES_SQL}) c G
 
 INGEST_SUMMARY_SQL = f"""
 WITH apps AS ({_CATALOG_APPS}),
-saved AS (SELECT DISTINCT requested_id AS app_id FROM ({_STORE_ROWS}) r)
+saved AS (SELECT DISTINCT requested_id AS app_id FROM ({STORE_ROWS}) r)
 SELECT count(*) FILTER (WHERE NOT excluded) AS requested,
   count(*) FILTER (WHERE NOT excluded AND s.app_id IS NOT NULL) AS saved,
   count(*) FILTER (WHERE NOT excluded AND s.app_id IS NULL) AS ignored,
@@ -419,7 +419,7 @@ _WINNERS = f"""
 SELECT * FROM (
   SELECT r.*, row_number() OVER (PARTITION BY r.app_id ORDER BY r.fetched_at DESC, r.body DESC)
     AS rn
-  FROM ({_STORE_ROWS}) r
+  FROM ({STORE_ROWS}) r
   WHERE r.requested_id IN (SELECT app_id FROM ({_CATALOG_APPS}) c WHERE NOT excluded)) w
 WHERE rn = 1
 """
