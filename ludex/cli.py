@@ -16,10 +16,12 @@ from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from ludex.plans import hygiene, ingest, market, refresh, reports, scoring, snapshots
-from ludex.streaming import ccu, refresh as refresh_stream
+from ludex.plans import (dashboard, history, hygiene, ingest, market, refresh, reports, scoring,
+                         snapshots)
+from ludex.streaming import ccu, refresh as refresh_stream, surges
 
-_MODULES = (scoring, reports, market, snapshots, ingest, hygiene, refresh, ccu, refresh_stream)
+_MODULES = (scoring, reports, market, snapshots, ingest, hygiene, refresh, history, dashboard, ccu,
+            refresh_stream, surges)
 
 
 def jobs() -> dict:
