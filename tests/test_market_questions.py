@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ludex.operators import market as M
+from ludex.operators import similarity
 from ludex.operators.similarity import similar_games
 from ludex.plans import market
 from tests.conftest import assert_same_rows, data_root, duck
@@ -24,6 +25,13 @@ def test_matches_expected_sql(spark, job, sql, key, scale):
     assert_same_rows(job(spark, d), duck(d), sql, key_cols=key)
 
 
+def test_common_tags_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK", 90)
+    d = f"{data_root()}/sf0.01"
+    assert_same_rows(market.similar_games(spark, d), duck(d), market.SIMILAR_GAMES_SQL,
+                     key_cols=["app_id", "position"])
+
+
 def test_games_with_the_same_tags(spark):
     """Fifteen made-up games share one set of tags, one has a tag more, one a common tag only."""
     tags = [(app, t) for app in range(15) for t in ("Common", "Rare")]
