@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from ludex import session
 from ludex.operators import scoring as S
 from ludex.plans import scoring
+from ludex.sources import csv
 from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
@@ -32,6 +36,19 @@ def test_matches_expected_sql(spark, name, job, sql, key, scale):
     assert_same_rows(job(spark, d), duck(d), sql, key_cols=key)
 
 
+def test_scoring_run_writes_its_export_top_games_and_merged_scores(spark, sf_dir):
+    assert_same_rows(scoring.score_market(spark, sf_dir), duck(sf_dir), scoring.SCORE_MARKET_SQL,
+                     key_cols=["app_id"])
+    work = Path(session.work_root(spark).removeprefix("file:"))
+    run, stored = (str(max((work / name).glob("v=*"))) for name in ("scoring_runs", "opportunity_scores"))
+    exported = csv.read_csv(spark, f"{run}/scored_csv", schema=scoring._schema(scoring._SCORE_EXPORT_SCHEMA))
+    for written, sql in (
+            (exported, scoring.EXPORT_SCORES_CSV_SQL),
+            (spark.read.parquet(f"{run}/top_opportunities"), scoring.TOP_OPPORTUNITIES_SQL),
+            (spark.read.parquet(stored), scoring.STORE_OPPORTUNITY_SCORES_SQL)):
+        assert_same_rows(written, duck(sf_dir), sql, key_cols=["app_id"])
+
+
 def test_ranks_are_a_permutation(spark, sf_dir):
     ranked = scoring.fresh_ranking(spark, sf_dir)
     n = ranked.count()
