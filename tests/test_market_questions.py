@@ -46,6 +46,7 @@ def test_games_with_the_same_tags(spark):
     assert [n[0] for n in near[20]] == [0, 1, 2]
     # All games carry "Common", so it makes none of them similar.
     assert set(near) == {*range(15), 20}
+    assert similar_games(games, spark.createDataFrame([], "app_id long, tag string")).count() == 0
 
 
 def test_tag_effects_are_the_exact_minimum(spark):
