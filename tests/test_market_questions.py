@@ -32,6 +32,30 @@ def test_common_tags_are_split_into_blocks(spark, monkeypatch):
                      key_cols=["app_id", "position"])
 
 
+def test_closest_profiles_are_found_without_copying_profiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK", 40)
+    monkeypatch.setattr(similarity, "_BLOCKS_PASSED", 3)
+    rng = np.random.default_rng(3)
+    weights = np.linspace(3, 0.1, 20)
+    carried = np.unique(rng.random((300, 20)) < 0.3, axis=0)
+    carried = carried[carried.any(axis=1)]
+    profiles = spark.createDataFrame(
+        [(i, np.flatnonzero(c).tolist(), weights[c].tolist(), float(weights[c].sum()))
+         for i, c in enumerate(carried)],
+        "profile long, numbers array<int>, weights array<double>, total double")
+    found = similarity._closest_profiles(profiles, 4)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+    near = {}
+    for r in found.collect():
+        near.setdefault(r.profile, []).append((-r.similarity, r.other_profile, r.shared_tags))
+    for i, mine in enumerate(carried):
+        both, either = carried & mine, carried | mine
+        expected = sorted((-round(float(weights[b].sum() / weights[e].sum()), 6), j, int(b.sum()))
+                          for j, (b, e) in enumerate(zip(both, either)) if b.any())
+        assert sorted(near[i])[:4] == expected[:4]
+
+
 def test_games_with_the_same_tags(spark):
     """Fifteen made-up games share one set of tags, one has a tag more, one a common tag only."""
     tags = [(app, t) for app in range(15) for t in ("Common", "Rare")]
