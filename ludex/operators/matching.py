@@ -34,18 +34,20 @@ def _segments(names: DataFrame, cut: bool) -> DataFrame:
             F.abs(shift) + F.abs(longer - shift) <= F.col("d")).withColumn("begin", F.col("begin") + shift)
         rows = rows.where((F.col("begin") >= 0) & (F.col("begin") + F.col("size") <= F.col("found_length")))
     text = F.substring("form", (F.col("begin") + 1).cast("int"), F.col("size").cast("int"))
-    return rows.select("form", "cut_length", "found_length", "part", text.alias("segment"))
+    return rows.select("form", F.xxhash64("cut_length", "found_length", "part", text).alias("segment"))
 
 
 def near_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct pairs of near ``form`` values: ``left_form, right_form, distance``."""
     a = _segments(left.select("form").distinct(), cut=False).withColumnRenamed("form", "left_form")
     b = _segments(right.select("form").distinct(), cut=True).withColumnRenamed("form", "right_form")
-    pairs = a.join(b, ["cut_length", "found_length", "part", "segment"]).select(
-        "left_form", "right_form").distinct()
-    longer = F.greatest(F.length("left_form"), F.length("right_form"))
-    return pairs.withColumn("distance", F.levenshtein("left_form", "right_form")).where(
-        LETTERS_PER_EDIT * F.col("distance") <= longer)
+    # Frequent words bring many names together, so they are compared where they meet, and only
+    # the few near ones travel on. The distance is -1 if it is above the allowed one. Segments
+    # are far larger than the names they come from, so no side is sent to all tasks.
+    distance = F.expr("levenshtein(left_form, right_form, cast(greatest(length(left_form), "
+                      f"length(right_form)) div {LETTERS_PER_EDIT} as int))")
+    return a.join(b.hint("merge"), "segment").select(
+        "left_form", "right_form", distance.alias("distance")).where("distance >= 0").distinct()
 
 
 def fuzzy_metadata_match(games: DataFrame, responses: DataFrame) -> DataFrame:
@@ -58,11 +60,12 @@ def fuzzy_metadata_match(games: DataFrame, responses: DataFrame) -> DataFrame:
 
     named = games.where("name IS NOT NULL").join(
         match_metadata_by_name(games, responses).select("app_id"), "app_id", "left_anti").select(
-        "app_id", "name", form("name").alias("form"))
+        "app_id", "name", form("name").alias("left_form")).distinct()
     records = normalize.metadata_records(responses).distinct().withColumn("form", form("record_name"))
-    near = near_names(named, records)
-    return (named.join(near, named["form"] == near["left_form"])
+    # Records are chosen once for each form, before the games that bear it multiply them.
+    best = (near_names(named.withColumnRenamed("left_form", "form"), records)
             .join(records.withColumnRenamed("form", "right_form"), "right_form")
-            .groupBy("app_id", "name", "external_id")
-            .agg(F.min(F.struct("distance", "record_name")).alias("best"))
-            .select("app_id", "external_id", "name", "best.record_name", "best.distance"))
+            .groupBy("left_form", "external_id")
+            .agg(F.min(F.struct("distance", "record_name")).alias("best")))
+    return named.join(best, "left_form").select(
+        "app_id", "external_id", "name", "best.record_name", "best.distance")

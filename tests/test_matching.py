@@ -45,6 +45,12 @@ def test_near_names_equal_all_pairs(spark):
     assert len(expected) > 100 and len(found) == len(set(found)) and set(found) == expected
 
 
+def test_segments_of_names_are_not_sent_to_all_tasks(spark):
+    names = spark.createDataFrame([("lost tower",), ("last tower",)], "form string")
+    plan = matching.near_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_proposed_records_equal_all_pairs(spark):
     for folder in ("sf0.001", "odd"):
         data = f"{data_root()}/{folder}"
