@@ -6,6 +6,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ludex.session import checkpoint_dir
+
 
 def _priced(games: DataFrame) -> DataFrame:
     return games.where(F.col("price_usd") > 0)
@@ -163,8 +165,10 @@ def tag_effects(features: DataFrame, tags: DataFrame, min_games: int = 10,
     earning = features.where("revenue_per_review > 0").select(
         "app_id", F.ln("revenue_per_review").alias("label"))
     sets = tags.groupBy("app_id").agg(F.collect_set("tag").alias("tags"))
-    rows = earning.join(sets, "app_id", "left").withColumn("tags", F.coalesce(
-        "tags", F.array().cast("array<string>")))
+    # Every step of the regression reads these rows; stored once, they are joined once.
+    checkpoint_dir(features.sparkSession)
+    rows = earning.join(sets, "app_id", "left").select("label", F.coalesce(
+        "tags", F.array().cast("array<string>")).alias("tags")).checkpoint()
     counts = rows.select(F.explode("tags").alias("tag")).groupBy("tag").agg(
         F.count(F.lit(1)).alias("game_count")).where(F.col("game_count") >= min_games)
     result = "tag string, game_count long, multiplier double, base_revenue_per_review double"

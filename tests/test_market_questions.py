@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.operators import market as M
 from ludex.operators import similarity
@@ -98,3 +99,18 @@ def test_tag_effects_are_the_exact_minimum(spark):
         assert row.multiplier == pytest.approx(np.exp(effect), rel=1e-6)
         assert row.base_revenue_per_review == pytest.approx(np.exp(base), rel=1e-6)
     assert M.tag_effects(features, tags, min_games=1000).count() == 0
+
+
+def test_tag_effects_work_out_the_features_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def revenue(app_id):
+        worked_out.add(1)
+        return app_id + 1.0
+
+    features = spark.range(40).select(F.col("id").alias("app_id"), revenue.asNondeterministic()(
+        "id").alias("revenue_per_review"))
+    tags = spark.range(0, 40, 2).select(F.col("id").alias("app_id"), F.lit("Indie").alias("tag"))
+    assert M.tag_effects(features, tags).count() == 1
+    assert worked_out.value == 40
