@@ -57,6 +57,14 @@ def market_kpis(games: DataFrame, tags: DataFrame) -> DataFrame:
     return g.crossJoin(F.broadcast(t)).select("total_games", "indie_games", "avg_price", "tag_rows")
 
 
+def _per_game(table: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a table with a row per game, to be joined to other games' rows.
+
+    A merge join keeps the table from passing through Spark's driver, once for each report.
+    """
+    return table.select("app_id", *columns).hint("merge")
+
+
 def tag_stats(tags, games, financials, reviews, min_games: int = 10) -> DataFrame:
     """Per tag over paid games: game count and mean price, owners, rating,
     and non-zero median playtime (floored at 0).
@@ -66,9 +74,9 @@ def tag_stats(tags, games, financials, reviews, min_games: int = 10) -> DataFram
     the distinct count needs no duplicated input.
     """
     rows = (tags.select("app_id", "tag")
-            .join(paid(games).select("app_id", "price_usd"), "app_id")
-            .join(financials.select("app_id", "owners_min", "median_playtime"), "app_id", "left")
-            .join(reviews.select("app_id", "positive_pct"), "app_id", "left"))
+            .join(_per_game(paid(games), "price_usd"), "app_id")
+            .join(_per_game(financials, "owners_min", "median_playtime"), "app_id", "left")
+            .join(_per_game(reviews, "positive_pct"), "app_id", "left"))
     playtime = F.when(F.col("median_playtime") != 0, F.col("median_playtime"))
     parts = {"price": F.col("price_usd"), "owners": F.col("owners_min"),
              "rating": F.col("positive_pct"), "playtime": playtime}
@@ -118,9 +126,8 @@ def price_bands(games, financials, reviews) -> DataFrame:
     """Every priced game with its band, owners, playtime and reviews."""
     priced = games.filter(F.col("price_usd").isNotNull()).select(
         "app_id", "name", "price_usd", "is_indie")
-    rows = (priced.join(financials.select("app_id", "owners_min", "median_playtime"),
-                        "app_id", "left")
-            .join(reviews.select("app_id", "positive_pct", "total_reviews"), "app_id", "left"))
+    rows = (priced.join(_per_game(financials, "owners_min", "median_playtime"), "app_id", "left")
+            .join(_per_game(reviews, "positive_pct", "total_reviews"), "app_id", "left"))
     return rows.withColumn("price_band", band_label(F.col("price_usd"))).select(
         "app_id", "name", "price_usd", "is_indie", "owners_min", "median_playtime",
         "positive_pct", "total_reviews", "price_band")
@@ -167,8 +174,8 @@ def yearly_trends(games, financials, reviews, first_year: int = 2010,
     """
     rows = (_released_paid(games, first_year, last_year)
             .select("app_id", "year", "price_usd", "is_indie")
-            .join(reviews.select("app_id", "positive_pct"), "app_id", "left")
-            .join(financials.select("app_id", "owners_min"), "app_id", "left"))
+            .join(_per_game(reviews, "positive_pct"), "app_id", "left")
+            .join(_per_game(financials, "owners_min"), "app_id", "left"))
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("releases"),
         F.avg("price_usd").alias("avg_price"),
@@ -183,7 +190,7 @@ def tag_year_counts(tags, games, first_year: int = 2018, last_year: int = 2025,
                     min_games: int = 5) -> DataFrame:
     """Distinct paid games per release year and tag, cells of >= min_games."""
     rows = tags.select("app_id", "tag").join(
-        _released_paid(games, first_year, last_year).select("app_id", "year"), "app_id")
+        _per_game(_released_paid(games, first_year, last_year), "year"), "app_id")
     cells = rows.groupBy("year", "tag").agg(F.countDistinct("app_id").alias("game_count"))
     return (cells.filter(F.col("game_count") >= F.lit(min_games))
             .withColumn("year", F.col("year").cast("int"))
@@ -248,8 +255,7 @@ def format_niches(ideal: DataFrame) -> DataFrame:
 
 def ranking_with_tags(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """Stored ranking plus each game's tag string ('' when untagged)."""
-    strings = tag_strings(tags).select("app_id", "tags")
-    out = scores.join(strings, "app_id", "left").withColumn(
+    out = scores.join(_per_game(tag_strings(tags), "tags"), "app_id", "left").withColumn(
         "tags", F.coalesce(F.col("tags"), F.lit("")))
     return out.orderBy("rank", "app_id").select(*scores.columns, "tags")
 

@@ -6,6 +6,7 @@ import pytest
 
 from ludex import schemas
 from ludex.plans import dashboard, reports
+from ludex.plans.common import tables
 from tests.conftest import data_root
 
 
@@ -26,6 +27,13 @@ def test_panels_equal_their_reports_and_are_replaced(spark, tmp_path):
             _same(panel, getattr(reports, name)(spark, data))
 
 
+def test_panels_join_without_sending_tables_through_the_driver(spark):
+    stored = tables(spark, f"{data_root()}/sf0.001", "games", "game_financials", "game_reviews",
+                    "game_tags", "opportunity_scores")
+    for panel in dashboard.panels(*stored).values():
+        assert "BroadcastHashJoin" not in panel._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_run_keeps_the_published_panels(spark, tmp_path, monkeypatch):
     target, data = str(tmp_path / "dashboard"), f"{data_root()}/sf0.001"
     with pytest.raises(ValueError):
