@@ -113,6 +113,9 @@ def previous_readings(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     stored = snapshots.join(landed.select("app_id").distinct(), "app_id", "left_semi").select(
         "app_id", "collected_at", "ccu", day, F.struct("collected_at", "ccu").alias("stored"))
     both = landed.withColumn("stored", F.lit(None).cast(stored.schema["stored"].dataType)).unionByName(stored)
+    # Most games have few readings a day. Summing up days while files are read would hold nearly
+    # all rows of a file in memory, so the rows are dealt out first.
+    both = both.repartition("app_id", "day")
 
     before = Window.partitionBy("app_id", "day").orderBy(F.unix_micros("collected_at")).rangeBetween(
         Window.unboundedPreceding, -1)

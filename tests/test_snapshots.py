@@ -124,3 +124,11 @@ def test_exact_median_of_many_values(spark):
     for accuracy in (100, 10_000):
         found = {r.k: r["median"] for r in P.exact_median(rows, "k", "v", accuracy).collect()}
         assert found == {k: statistics.median(vs) for k, vs in values.items()}
+
+
+def test_previous_readings_are_dealt_out_before_they_are_summed_up(spark):
+    readings = spark.createDataFrame([(1, 5, datetime(2024, 1, 2))], "app_id long, ccu int, collected_at timestamp")
+    found = P.previous_readings(readings, readings)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    days = plan[plan.index("partial_max(stored"):]
+    assert days.index("REPARTITION_BY_COL") < days.index("Union")
